@@ -33,24 +33,36 @@ def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int,
     return df.withColumn(rank_col, F.row_number().over(window)).where(F.col(rank_col) <= k)
 
 
-def rank_within_groups(df: DataFrame, keys: list[str], order: list[Column], rank_col: str = "rank",
-                       partitions: int | None = None) -> DataFrame:
-    """Add a 1-based ``rank_col`` numbering each group's rows by ``order`` (dense positions, no gaps).
+def cumulative_within_groups(df: DataFrame, keys: list[str], order: list[Column], sums: dict[str, Column],
+                             partitions: int | None = None) -> DataFrame:
+    """Running sums of ``sums`` (name -> value column) over each group's rows in ``order``, current row included.
 
-    ``order`` must make rows unique within a group for the numbering to be deterministic.
+    ``order`` must make rows unique within a group for the sums to be deterministic.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_cols = _cols(keys)
     checkpoint_dir(spark)
-    ranged = (df.repartitionByRange(n, *key_cols, *order)
+    values = df.select("*", *[col.alias(f"_v_{name}") for name, col in sums.items()])
+    ranged = (values.repartitionByRange(n, *key_cols, *order)
               .withColumn("_slice", F.spark_partition_id())
               .checkpoint(eager=True))
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_slice", *key_cols).orderBy(*order)))
-    sizes = local.groupBy("_slice", *keys).agg(F.count(F.lit(1)).alias("_size"))
+    upto = Window.partitionBy("_slice", *key_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select("*", *[F.sum(f"_v_{name}").over(upto).alias(f"_l_{name}") for name in sums])
+    sizes = local.groupBy("_slice", *keys).agg(*[F.sum(f"_v_{name}").alias(f"_s_{name}") for name in sums])
     before = Window.partitionBy(*key_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_slice", *keys, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    return (local.join(offsets, ["_slice", *keys])
-            .withColumn(rank_col, (F.col("_local") + F.col("_offset")).cast("int"))
-            .drop("_slice", "_local", "_offset"))
+    offsets = sizes.select("_slice", *keys, *[F.coalesce(F.sum(f"_s_{name}").over(before), F.lit(0))
+                                               .alias(f"_o_{name}") for name in sums])
+    joined = local.join(offsets, ["_slice", *keys])
+    out = joined.select(*df.columns, *[(F.col(f"_l_{name}") + F.col(f"_o_{name}")).alias(name) for name in sums])
+    return out
+
+
+def rank_within_groups(df: DataFrame, keys: list[str], order: list[Column], rank_col: str = "rank",
+                       partitions: int | None = None) -> DataFrame:
+    """Add a 1-based ``rank_col`` numbering each group's rows by ``order`` (dense positions, no gaps).
+
+    ``order`` must make rows unique within a group for the numbering to be deterministic.
+    """
+    ranked = cumulative_within_groups(df, keys, order, {rank_col: F.lit(1)}, partitions)
+    return ranked.withColumn(rank_col, F.col(rank_col).cast("int"))
