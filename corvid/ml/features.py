@@ -123,7 +123,7 @@ def run_feature_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_quantile_bins(load_features(spark, data_dir))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------------
+# --- DuckDB statements of the expected results ---------------------------------------------
 
 _VALID = """sex IN ('M', 'F', 'I') AND length >= 0 AND diameter >= 0 AND height >= 0 AND whole_weight >= 0
   AND shucked_weight >= 0 AND viscera_weight >= 0 AND shell_weight >= 0 AND rings >= 1"""

@@ -390,7 +390,7 @@ def run_academic_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return academic_load(spark, dict(zip(names, _t(spark, data_dir, *names))), scratch_path(spark, "academic"))
 
 
-# --- reference SQL (DuckDB), with the default parameters ----------------------------------
+# --- DuckDB statements of the expected results, with the default parameters ---------------
 
 HEAVY_SUBJECTS_SQL = f"""
 SELECT code AS subject_code FROM subjects

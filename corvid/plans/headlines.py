@@ -155,7 +155,7 @@ def run_approx_year_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_year_vocabulary_from_headlines(_headlines(spark, data_dir), scan_table(spark, data_dir, "stop_words"))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------------
+# --- DuckDB statements of the expected results ---------------------------------------------
 
 HEADLINE_PARSE_SQL = r"""
 SELECT DISTINCT headline_id, CAST(substr(line, 1, 4) AS INTEGER) AS year, split_part(line, ',', 2) AS text

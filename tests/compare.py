@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB reference query."""
+"""Order-insensitive comparison of a Spark result with a DuckDB statement of the expected rows."""
 
 from __future__ import annotations
 
@@ -61,6 +61,6 @@ def assert_same(spark_df, con, sql: str, columns: list[str] | None = None):
     want = duck_rows(con, sql)
     if columns is not None:
         assert spark_df.columns == columns, spark_df.columns
-    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs reference {len(want)}"
+    assert len(got) == len(want), f"row counts differ: spark {len(got)} vs expected {len(want)}"
     diffs = [(a, b) for a, b in zip(got, want) if a != b]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, table folders, DuckDB reference runs."""
+"""Shared fixtures: one local Spark session, table folders, DuckDB runs of the expected results."""
 
 from __future__ import annotations
 
