@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.operators.ranking import rank_within_groups
-from corvid.operators.relational import single_value
+from corvid.operators.relational import checked_broadcast, single_value
 from corvid.session import scratch_path
 from corvid.sources.tables import scan_table
 
@@ -262,7 +262,7 @@ def dependent_subjects_all(subjects: DataFrame) -> DataFrame:
     by_mention = mentions.join(regular, "code")
     odd = codes.where(~F.col("code").rlike(f"^{CODE_MENTION}$")).withColumnRenamed("code", "odd_code")
     texts = subjects.select(F.col("code").alias("dependent_code"), "_prereq", F.substring("code", 1, 4).alias("area"))
-    by_text = (texts.join(F.broadcast(odd), F.substring("odd_code", 1, 4) == F.col("area"))
+    by_text = (texts.join(checked_broadcast(odd), F.substring("odd_code", 1, 4) == F.col("area"))
                .where(F.col("_prereq").contains(F.col("odd_code")))
                .select(F.col("odd_code").alias("code"), "dependent_code"))
     same_area = F.substring("code", 1, 4) == F.substring("dependent_code", 1, 4)
