@@ -3,8 +3,8 @@
 Documents become token ids and are cut into pieces no longer than a sequence. Pieces are dealt
 evenly over partitions of bounded size, and each partition packs its own by best-fit decreasing.
 Dual feasible functions give a lower bound on the sequences that a partition needs. Where the
-bound is met, only the emptiest sequence is given up again; elsewhere, every sequence with a gap
-is. The pieces given up are dealt anew over fewer partitions, so documents change places between
+bound is met, sequences that are full but for a 64th stay; elsewhere, only those without any gap
+do. The pieces of the others are dealt anew over fewer partitions, so documents change places between
 partitions, and are packed again, until one partition holds all that is left.
 """
 
@@ -129,7 +129,7 @@ def _packer(length: str, capacity: int, base: int, last: bool):
         if last:
             settled = np.ones(len(room), bool)
         elif len(room) <= sequences_needed(lengths, capacity):
-            settled = np.arange(len(room)) != room.argmax()
+            settled = room <= capacity // 64
         else:
             settled = room == 0
         return (group.drop_columns(["_deal"]).append_column("sequence_id", pa.array((deal << 32) + sequence))
