@@ -23,7 +23,7 @@ LEAST_LANGUAGE_SCORE = 0.5
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose toxicity score reaches the threshold; the labels table teaches the model."""
     labels = scan_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(docs, labels)
     return docs.where(toxicity("text", model)["score"] < TOXIC_FROM)
 
 

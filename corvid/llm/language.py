@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.llm.batches import Memo, per_value
+from corvid.llm.sampling import sample_per_label
 from corvid.operators.ranking import top_k_per_group
 from corvid.sources.tables import scan_table
 
@@ -76,15 +77,12 @@ class LanguageModel:
 
 def fit_languages(docs: DataFrame, lang: str = "lang", text: str = "text", key: str = "doc_id",
                   docs_per_language: int = DOCS_PER_LANGUAGE, entries: int = ENTRIES_PER_LANGUAGE) -> LanguageModel:
-    """Learn from up to ``docs_per_language`` documents of each language, picked by a hash of ``key``.
+    """Learn from about ``docs_per_language`` documents of each language, picked by a hash of ``key``.
 
     Keeps the ``entries`` most frequent words and n-grams of each length and language, so the model's
     size doesn't grow with the data. Rows with a null language or text are left out.
     """
-    known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(lang).alias("lang"), F.col(key).alias("key"))
-    chosen = top_k_per_group(known, ["lang"], [F.xxhash64("key"), F.col("key")], docs_per_language).select("key").distinct()
-    texts = docs.join(chosen, F.col(key) == F.col("key"), "left_semi").where(F.col(lang).isNotNull() & F.col(text).isNotNull())
+    texts = sample_per_label(docs.where(F.col(text).isNotNull()), lang, key, docs_per_language)
     counts = (texts.select(F.col(lang), F.col(text)).mapInArrow(_count, "lang string, size int, part string, n bigint")
               .groupBy("lang", "size", "part").agg(F.sum("n").alias("n")))
     top = top_k_per_group(counts, ["lang", "size"], [F.desc("n"), F.col("part")], entries)

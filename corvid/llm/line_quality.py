@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from corvid.llm.batches import per_value
 from corvid.llm.chain import ChainModel, fit_chain, fit_logistic, sigmoid
 from corvid.llm.rules import STOP_WORDS
-from corvid.operators.ranking import top_k_per_group
+from corvid.llm.sampling import labelled_texts
 from corvid.sources.tables import scan_table
 
 DOCS_PER_LABEL = 1_000
@@ -72,17 +72,16 @@ class LineQuality:
         return sigmoid(x @ self.curve[:-1] + self.curve[-1])
 
 
-def fit_line_quality(labelled: DataFrame, label: str = "quality", text: str = "text", key: str = "doc_id",
+def fit_line_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", text: str = "text", key: str = "doc_id",
                      docs_per_label: int = DOCS_PER_LABEL, chars: int = CHARS_PER_DOC) -> LineQuality:
-    """Learn from up to ``docs_per_label`` documents of each label (1 good, 0 bad), picked by a hash of ``key``.
+    """Learn from about ``docs_per_label`` documents of each label (1 good, 0 bad), picked by a hash of ``key``.
 
     Only texts of up to ``chars`` characters are learned from. Lines start with their document's label;
     after a first fit, lines of bad documents that look good are relabelled, except each document's worst.
     If only one label occurs, every text gets it as its score (0.5 if there is none).
     """
-    usable = labelled.where(F.col(label).isin(0, 1) & (F.length(F.col(text)) <= chars))
-    rows = top_k_per_group(usable.select(F.col(label).alias("y"), F.col(text).alias("t"), F.col(key).alias("k")), ["y"],
-                           [F.xxhash64("k"), F.col("k")], docs_per_label).select("y", "t").collect()
+    sample = labelled_texts(docs, labels, label, text, key, docs_per_label)
+    rows = sample.where(F.length("text") <= chars).select(F.col("label").alias("y"), F.col("text").alias("t")).collect()
     good = np.array([r.y for r in rows], float)
     if len(set(good)) < 2:
         return LineQuality(None, np.array([good[0] if len(good) else 0.5]))
@@ -108,6 +107,6 @@ def run_line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = scan_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = scan_table(spark, data_dir, "labels").select("doc_id", "quality")
-    model = fit_line_quality(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_line_quality(docs, labels.where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), line_quality("text", model).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from corvid.llm.batches import Memo, per_value
 from corvid.llm.chain import ChainModel, fit_chain, fit_logistic, sigmoid
-from corvid.operators.ranking import top_k_per_group
+from corvid.llm.sampling import labelled_texts, sample_per_label
 from corvid.sources.tables import scan_table
 
 DOCS_PER_LABEL = 4_000
@@ -121,24 +121,21 @@ def _pass_on(odds: float, coupling: float) -> float:
     return soft(odds + coupling) - soft(odds)
 
 
-def fit_toxicity(labelled: DataFrame, label: str = "toxic", text: str = "text", key: str = "doc_id",
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", text: str = "text", key: str = "doc_id",
                  docs_per_label: int = DOCS_PER_LABEL) -> ToxicityModel:
-    """Learn from up to ``docs_per_label`` documents of each label (1 toxic, 0 clean), picked by a hash of ``key``.
+    """Learn from about ``docs_per_label`` documents of each label (1 toxic, 0 clean), picked by a hash of ``key``.
 
     Equal texts count once. Labelled words for the chain come from documents of up to ``CHAIN_WORDS`` words:
     all words of clean ones are clean; in toxic ones, those with over half of the document's strongest
     evidence are toxic. If only one label occurs, every text gets it as its score (0 if there is none).
     """
-    usable = labelled.where(F.col(label).isin(0, 1) & F.col(text).isNotNull()).select(
-        F.col(label).alias("label"), F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("hash"), F.col(key).alias("key"))
-    ranked = top_k_per_group(usable.dropDuplicates(["label", "hash"]), ["label"], [F.col("hash"), F.col("key")], docs_per_label)
-    sample = ranked.select("label", "text", "rank").persist()
+    sample = labelled_texts(docs, labels, label, text, key, docs_per_label).dropDuplicates(["label", "text"]).persist()
     found = [r.label for r in sample.select("label").distinct().collect()]
     if len(found) < 2:
         sample.unpersist()
         return ToxicityModel({}, constant=float(sum(found)))
     model = ToxicityModel(fit_evidence(sample))
-    rows = sample.where(F.col("rank") <= CHAIN_DOCS_PER_LABEL).select("label", "text").collect()
+    rows = sample_per_label(sample, "label", "key", CHAIN_DOCS_PER_LABEL, salt=1).select("label", "text").collect()
     sample.unpersist()
     texts = [(r.label, [model.word(w) for w in word_pattern.findall(r.text)]) for r in rows]
     short = [(y, np.array(e)) for y, e in texts if 0 < len(e) <= CHAIN_WORDS]
@@ -173,7 +170,7 @@ def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = scan_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     labels = scan_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(docs, labels.where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), toxicity("text", model).alias("found")).select(
         "doc_id", "held_out", F.col("found.score").alias("score"), (F.col("found.score") >= TOXIC_FROM).cast("int").alias("predicted"),
         F.col("found.spans").alias("spans"))
