@@ -42,7 +42,7 @@ def json_quote(col: str | Column) -> Column:
     """A string value as a JSON string literal (quotes and escapes included)."""
     as_array = F.to_json(F.array(_c(col).cast("string")))
     # '["..."]' -> '"..."': strip the one-element array brackets
-    return F.regexp_extract(as_array, r"^\[(.*)\]$", 1)
+    return F.substr(as_array, F.lit(2), F.length(as_array) - 2)
 
 
 def format_decimal(col: str | Column, digits: int) -> Column:

@@ -168,13 +168,13 @@ def _high_average_ids(program_enrolments: DataFrame, enrolments: DataFrame, cour
                  .where((F.col("year") == year) & (F.col("term") == term) & (F.col("abbrev") == degree))
                  .select("student"))
     offers = courses.select(F.col("id").alias("course"), F.col("year").alias("cyear"), F.col("term").alias("cterm"))
-    marks = enrolments.distinct().join(offers, "course")
+    marks = enrolments.join(in_degree, "student", "left_semi").distinct().join(offers, "course")
     passed_then = (F.col("cyear") == year) & (F.col("cterm") == term) & (F.col("mark") >= 50)
     per = (marks.groupBy("student")
            .agg(F.max(passed_then.cast("int")).alias("passed"),
                 F.avg(F.when(F.col("cyear") <= year, F.col("mark"))).alias("mean_mark"))
            .where((F.col("passed") == 1) & (F.col("mean_mark") >= min_avg)))
-    return per.join(in_degree, "student", "left_semi").select("student")
+    return per.select("student")
 
 
 def high_average_students(program_enrolments: DataFrame, enrolments: DataFrame, courses: DataFrame,

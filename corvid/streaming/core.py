@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def read_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Arriving Parquet files in ``path`` (oldest first), ``max_files_per_trigger`` files per micro-batch."""
+def read_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Arriving Parquet files in ``path`` (oldest first), all new ones or ``max_files_per_trigger`` per micro-batch."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -26,6 +27,16 @@ def run(writer, available_now: bool = True, processing_time: str = "10 seconds")
     return writer.trigger(processingTime=processing_time).start()
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """A Parquet folder, or None if it doesn't exist yet; any other error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class VersionedTable:
     """A result table rewritten per micro-batch as ``<path>/version=<batch id>``.
 
@@ -39,10 +50,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/_commits")
-        except Exception:
-            return None
+        return read_if_present(self.spark, f"{self.path}/_commits", "version long")
 
     def latest(self, before: int | None = None) -> int | None:
         commits = self._commits()

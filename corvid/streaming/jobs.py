@@ -9,7 +9,8 @@ from corvid.operators.grouping import share_of_group
 from corvid.plans.checkins import SEPARATORS
 from corvid.plans.headlines import _has_comma, _has_year, stop_word_set
 from corvid.functions.text import distinct_tokens
-from corvid.streaming.core import VersionedTable, read_stream, run, versioned_sink
+from corvid.session import checkpoint_dir
+from corvid.streaming.core import VersionedTable, read_if_present, read_stream, run, versioned_sink
 
 CHECKIN_SCHEMA = "line_id long, line string, file_name string, loaded_at timestamp_ntz"
 HEADLINE_SCHEMA = "headline_id long, line string"
@@ -28,14 +29,15 @@ def probabilities_from_counts(counts: DataFrame) -> DataFrame:
 
 
 def checkin_probability_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                               available_now: bool = True):
+                               available_now: bool = True,
+                               files_per_batch: int | None = None):
     """Visit counts kept in streaming state; each batch publishes the full probability table as a new version.
 
     Line ids are de-duplicated in checkpointed state, so a re-delivered line counts once
     in any later batch or after a restart.
     """
     table = VersionedTable(spark, sink)
-    lines = read_stream(spark, source, CHECKIN_SCHEMA).dropDuplicates(["line_id"])
+    lines = read_stream(spark, source, CHECKIN_SCHEMA, files_per_batch).dropDuplicates(["line_id"])
     counts = parsed_checkin_columns(lines).groupBy("location", "user").agg(F.count(F.lit(1)).alias("visits"))
     writer = (counts.writeStream.outputMode("complete")
               .foreachBatch(versioned_sink(table, lambda batch, _id: probabilities_from_counts(batch)))
@@ -44,14 +46,15 @@ def checkin_probability_stream(spark: SparkSession, source: str, sink: str, chec
 
 
 def term_frequency_stream(spark: SparkSession, source: str, stop_words: DataFrame, sink: str, checkpoint: str,
-                          available_now: bool = True):
+                          available_now: bool = True,
+                          files_per_batch: int | None = None):
     """Per-year term frequencies kept in streaming state, published per batch; stop words are a static table."""
     table = VersionedTable(spark, sink)
-    lines = read_stream(spark, source, HEADLINE_SCHEMA).dropDuplicates(["headline_id"])
+    lines = read_stream(spark, source, HEADLINE_SCHEMA, files_per_batch).dropDuplicates(["headline_id"])
     heads = lines.where(_has_comma() & _has_year()).select(
         F.substring("line", 1, 4).cast("int").alias("year"), F.get(F.split(F.col("line"), ",", 3), 1).alias("text"))
     terms = heads.select("year", F.explode(distinct_tokens("text")).alias("term"))
-    words = F.broadcast(stop_word_set(stop_words).withColumnRenamed("word", "term"))
+    words = stop_word_set(stop_words).withColumnRenamed("word", "term")
     tf = terms.join(words, "term", "left_anti").groupBy("year", "term").agg(F.count(F.lit(1)).alias("tf"))
     writer = (tf.writeStream.outputMode("complete")
               .foreachBatch(versioned_sink(table, lambda batch, _id: batch))
@@ -60,54 +63,41 @@ def term_frequency_stream(spark: SparkSession, source: str, stop_words: DataFram
 
 
 class DailyCheckinMerge:
-    """Standing visit-count table upserted increment by increment (an increment = one load date).
-
-    Layout under ``path``: ``deltas/increment=<key>`` holds each increment's visit counts per
-    (location, user); ``merged/increment=<key>`` records that it was merged and is written
-    after the delta, so a failed merge is simply redone. The standing table is the sum of
-    recorded deltas, readable between merges; a line_id belongs to one increment (copies are
-    identical), so recording increments makes any re-run idempotent. One ``merge`` call takes
-    every pending increment of its input in one pass: a daily run brings one, a catch-up run
-    many, each still recorded on its own.
+    """Standing visit-count table upserted with each day's newly loaded lines.
+
+    Layout under ``path``: ``counts`` holds the standing table of visits per (location, user), one
+    version per merge, and ``lines/version=<n>`` the ids of the lines merged in version n. Ids are
+    written before the version is recorded and count only once it is, so a failed merge is redone
+    in full. A line counts once whichever increment or merge brings it, also if it arrives after
+    other lines of its day. The last version stays readable while a merge runs.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-
-    def merged_increments(self) -> set[str]:
-        try:
-            return {r[0] for r in self.spark.read.parquet(f"{self.path}/merged").select("increment").collect()}
-        except Exception:
-            return set()
+        self.counts = VersionedTable(spark, f"{self.path}/counts")
 
     def merge(self, lines: DataFrame, key: F.Column) -> int:
-        """Upsert the increments of ``lines`` (``key`` gives each line's increment); returns how many were new."""
-        done = self.merged_increments()
-        keyed = lines.withColumn("increment", key.cast("string"))
-        pending = keyed.where(~F.col("increment").isin(*sorted(done))) if done else keyed
-        parts = F.split(F.lower(F.col("line")), SEPARATORS, 3)
-        parsed = (pending.select("increment", "line_id", F.get(parts, 0).alias("user"), F.get(parts, 1).alias("location"))
-                  .where((F.length("user") > 0) & (F.length("location") > 0)).distinct())
-        delta = parsed.groupBy("increment", "location", "user").agg(F.count(F.lit(1)).alias("visits"))
-        (delta.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("increment").parquet(f"{self.path}/deltas"))
-        keys = pending.select("increment").distinct()
-        new = keys.count()
-        if new:
-            (keys.withColumn("merged", F.lit(True)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("increment").parquet(f"{self.path}/merged"))
-        return new
+        """Upsert the new lines among ``lines``; returns how many increments (values of ``key``) had any."""
+        last = self.counts.latest()
+        new = lines.select(key.cast("string").alias("increment"), "line_id", "line").dropDuplicates(["line_id"])
+        seen = read_if_present(self.spark, f"{self.path}/lines", "line_id long, version long")
+        if last is not None and seen is not None:
+            new = new.join(seen.where(F.col("version") <= last), "line_id", "left_anti")
+        checkpoint_dir(self.spark)
+        new = new.checkpoint()
+        increments = new.select("increment").distinct().count()
+        if increments:
+            version = 0 if last is None else last + 1
+            new.select("line_id").write.mode("overwrite").parquet(f"{self.path}/lines/version={version}")
+            added = parsed_checkin_columns(new).groupBy("location", "user").agg(F.count(F.lit(1)).alias("visits"))
+            standing = self.counts.current(schema="location string, user string, visits long")
+            self.counts.publish(standing.unionByName(added).groupBy("location", "user").agg(F.sum("visits").alias("visits")), version)
+        return increments
 
     def table(self) -> DataFrame:
-        """Current (location, user, visits, user_visits, probability) from the recorded deltas."""
-        done = self.merged_increments()
-        if not done:
-            counts = self.spark.createDataFrame([], "location string, user string, visits long")
-        else:
-            counts = self.spark.read.parquet(f"{self.path}/deltas").where(F.col("increment").isin(*sorted(done)))
-        totals = counts.groupBy("location", "user").agg(F.sum("visits").alias("visits"))
-        return probabilities_from_counts(totals)
+        """Current (location, user, visits, user_visits, probability)."""
+        return probabilities_from_counts(self.counts.current(schema="location string, user string, visits long"))
 
 
 def load_date(col: str = "loaded_at") -> F.Column:

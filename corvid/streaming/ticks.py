@@ -25,25 +25,28 @@ def even_values(ticks: DataFrame) -> DataFrame:
 
 
 def tick_stream_copy(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                     available_now: bool = True, schema: str = TICK_SCHEMA):
+                     available_now: bool = True, schema: str = TICK_SCHEMA,
+                     files_per_batch: int | None = None):
     """Land each distinct tick once in an append-only Parquet table."""
-    ticks = distinct_ticks(read_stream(spark, source, schema))
+    ticks = distinct_ticks(read_stream(spark, source, schema, files_per_batch))
     writer = ticks.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
     return run(writer.outputMode("append"), available_now)
 
 
 def tick_even_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                     available_now: bool = True, schema: str = TICK_SCHEMA):
+                     available_now: bool = True, schema: str = TICK_SCHEMA,
+                     files_per_batch: int | None = None):
     """Append the even-valued distinct ticks to a Parquet table (exactly once through the file sink)."""
-    ticks = even_values(distinct_ticks(read_stream(spark, source, schema))).select("source", "seq", "value")
+    ticks = even_values(distinct_ticks(read_stream(spark, source, schema, files_per_batch))).select("source", "seq", "value")
     writer = ticks.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
     return run(writer.outputMode("append"), available_now)
 
 
 def tick_fan_out(spark: SparkSession, source: str, sink_all: str, sink_even: str, checkpoint: str,
-                 available_now: bool = True, schema: str = TICK_SCHEMA):
+                 available_now: bool = True, schema: str = TICK_SCHEMA,
+                 files_per_batch: int | None = None):
     """Feed each micro-batch, read once, to two sinks; each write is keyed by batch id, so a replay overwrites."""
-    ticks = distinct_ticks(read_stream(spark, source, schema)).select("source", "seq", "value")
+    ticks = distinct_ticks(read_stream(spark, source, schema, files_per_batch)).select("source", "seq", "value")
 
     def both(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -69,7 +72,8 @@ def first_ticks(ticks: DataFrame, limit: int) -> DataFrame:
 
 
 def tick_counter_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, limit: int = 10,
-                        available_now: bool = True, schema: str = TICK_SCHEMA):
+                        available_now: bool = True, schema: str = TICK_SCHEMA,
+                        files_per_batch: int | None = None):
     """Keep, per source, the first ``limit`` ticks by seq; late small seqs take their place.
 
     The state is the current result itself (at most ``limit`` rows per source), kept as a
@@ -83,7 +87,7 @@ def tick_counter_stream(spark: SparkSession, source: str, sink: str, checkpoint:
         # a partial top-k per source cuts each batch to ``limit`` rows per source before the merge
         return first_ticks(first_ticks(batch, limit).select("source", "seq", "value").unionByName(previous), limit)
 
-    ticks = read_stream(spark, source, schema).select("source", "seq", "value")
+    ticks = read_stream(spark, source, schema, files_per_batch).select("source", "seq", "value")
     writer = ticks.writeStream.foreachBatch(versioned_sink(table, merge)).option("checkpointLocation", checkpoint)
     return run(writer, available_now)
 
@@ -95,10 +99,11 @@ def source_summary(ticks: DataFrame) -> DataFrame:
 
 
 def tick_source_summary_drain(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                              schema: str = TICK_SCHEMA):
+                              schema: str = TICK_SCHEMA,
+                              files_per_batch: int | None = None):
     """One drain run: all available ticks into the per-source summary, state kept for the next run."""
     table = VersionedTable(spark, sink)
-    summary = source_summary(distinct_ticks(read_stream(spark, source, schema)))
+    summary = source_summary(distinct_ticks(read_stream(spark, source, schema, files_per_batch)))
     writer = (summary.writeStream.outputMode("complete")
               .foreachBatch(versioned_sink(table, lambda batch, _id: batch))
               .option("checkpointLocation", checkpoint))
@@ -106,15 +111,18 @@ def tick_source_summary_drain(spark: SparkSession, source: str, sink: str, check
 
 
 def tick_zip_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, left: str = "a",
-                    right: str = "b", max_skew: str = "2 hours", lateness: str = "10 minutes",
-                    available_now: bool = True, schema: str = TICK_SCHEMA):
+                    right: str = "b", max_skew: str = "2 hours", lateness: str | None = None,
+                    available_now: bool = True, schema: str = TICK_SCHEMA,
+                    files_per_batch: int | None = None):
     """Join the two sources' ticks with the same seq emitted at most ``max_skew`` apart.
 
     Both sides carry a watermark on emission time and the join has a time bound, so the
     state of either side is dropped once no partner can arrive any more. ``lateness``
-    is how far behind the newest emission time a row may still arrive.
+    is how far behind the newest emission time a row may still arrive, ``max_skew`` unless given.
+    A drain that had to leave out rows later than that fails instead of returning too few.
     """
-    raw = read_stream(spark, source, schema).withColumn("ts", F.col("emitted_at").cast("timestamp"))
+    lateness = lateness or max_skew
+    raw = read_stream(spark, source, schema, files_per_batch).withColumn("ts", F.col("emitted_at").cast("timestamp"))
 
     def side(name: str, tag: str) -> DataFrame:
         rows = (raw.where(F.col("source") == name).withWatermark("ts", lateness)
@@ -128,7 +136,11 @@ def tick_zip_stream(spark: SparkSession, source: str, sink: str, checkpoint: str
     zipped = a.join(b, cond, "inner").select(F.col("seq_left").alias("seq"), "value_left", "value_right",
                                              "emitted_left", "emitted_right")
     writer = zipped.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-    return run(writer.outputMode("append"), available_now)
+    query = run(writer.outputMode("append"), available_now)
+    late = sum(state["numRowsDroppedByWatermark"] for step in query.recentProgress for state in step["stateOperators"])
+    if available_now and late:
+        raise RuntimeError(f"{late} ticks arrived more than {lateness} late and were left out")
+    return query
 
 
 def zip_ticks(ticks: DataFrame, left: str = "a", right: str = "b", max_skew_seconds: int = 7200) -> DataFrame:

@@ -90,3 +90,31 @@ def test_fail_rate_rounding(spark):
     row = A.fail_rate_by_offering(enrol, courses, subjects).collect()[0]
     # the repeated row counts once: 1 fail in 160 = 0.00625 -> 0.0063 half-up
     assert (row.total, row.fails, str(row.fail_rate)) == (160, 1, "0.0063")
+
+
+def test_all_top_grade_rules(spark):
+    people = spark.createDataFrame([(1, 11, "one", "intl"), (2, 22, "two", "intl"), (3, 33, "three", "local"), (4, 44, "four", "intl")],
+                                   "id long, univ_id long, name string, stype string")
+    enrol = spark.createDataFrame([(1, 1, "HD"), (1, 2, "HD"), (2, 1, "HD"), (2, 2, None), (3, 1, "HD")],
+                                  "student long, course long, grade string")
+    # two has an ungraded course, three is local, four has no enrolment
+    assert [tuple(r) for r in A.all_top_grade_students(enrol, people).collect()] == [(11, "one")]
+
+
+def test_high_average_rules(spark):
+    ids = [1, 2, 3, 4, 5]
+    people = spark.createDataFrame([(i, 10 * i, f"p{i}") for i in ids], "id long, univ_id long, name string")
+    degrees = spark.createDataFrame([(i, 2012, "S2", "MSc") for i in ids[:4]] + [(5, 2012, "S2", "BSc")],
+                                    "student long, year int, term string, abbrev string")
+    courses = spark.createDataFrame([(1, 7, 1, 2012, "S2"), (2, 7, 2, 2011, "S1"), (3, 8, 3, 2013, "S1")],
+                                    "id long, subject long, semester long, year int, term string")
+    marks = [(1, 1, 70), (1, 2, 90), (1, 3, 0),     # mean 80 up to 2012; the later mark doesn't count
+             (2, 1, 70), (2, 2, 89),                # mean 79.5
+             (3, 1, 49), (3, 2, 100), (3, 2, 100),  # failed then
+             (4, 2, 95),                            # took nothing then
+             (5, 1, 99)]                            # another degree
+    enrol = spark.createDataFrame(marks, "student long, course long, mark int")
+    subjects = spark.createDataFrame([(7, 6), (8, 12)], "id long, uoc int")
+    assert [tuple(r) for r in A.high_average_students(degrees, enrol, courses, people).collect()] == [(10, "p1")]
+    credits = A.high_average_credits(degrees, enrol, courses, subjects).collect()
+    assert sorted(tuple(r) for r in credits) == [(1, 7, 1, 6), (1, 7, 2, 6)]

@@ -37,14 +37,40 @@ def test_parsing_rules(spark):
     assert reasons == {2: "empty_field", 3: "empty_field", 4: "blank", 5: "no_separator", 6: "empty_field"}
 
 
-def test_golden_sample(spark, tmp_dir):
-    # the classic 8-visit sample: user,location,time
-    sample = ["u1,l1,t", "u1,l1,t", "u1,l2,t", "u2,l1,t", "u2,l3,t", "u3,l2,t", "u3,l2,t", "u3,l3,t"]
-    probs = C.checkin_probability(C.parse_checkins(_lines(spark, sample)))
+def test_report_of_a_hand_worked_sample(spark):
+    # made-up visits: m9 is at the dock 3 times in 4, p4 at the yard 2 times in 3, r2 only at the mill
+    visits = ["p4,yard,9:00", "m9,dock,9:10", "r2,mill,9:20", "m9,dock,10:00", "m9,yard,11:00", "p4,dock,11:05",
+              "r2,mill,12:00", "m9,dock,13:00", "p4,yard,14:00"]
+    probs = C.checkin_probability(C.parse_checkins(_lines(spark, visits)))
     report = C.location_report(probs).orderBy("location", "rank").select("line").collect()
     assert [r.line for r in report] == [
-        '"l1"\t"u1,0.6667"', '"l1"\t"u2,0.5"', '"l2"\t"u3,0.6667"', '"l2"\t"u1,0.3333"',
-        '"l3"\t"u2,0.5"', '"l3"\t"u3,0.3333"']
+        '"dock"\t"m9,0.75"', '"dock"\t"p4,0.3333"', '"mill"\t"r2,1.0"', '"yard"\t"p4,0.6667"', '"yard"\t"m9,0.25"']
+
+
+def test_quoting_keeps_line_separators(spark):
+    from corvid.functions.text import json_quote
+    values = ["a\u0085b", "x\u2028y", 'say "hi"\n', ""]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string").select("i", json_quote("v").alias("q"))
+    assert {r.i: __import__("json").loads(r.q) for r in rows.collect()} == dict(enumerate(values))
+
+
+def test_hot_user_is_split_between_tasks(spark):
+    keys = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"}
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k, v in keys.items():
+            spark.conf.set(k, v)
+        counts = spark.range(60_000).select(F.when(F.col("id") % 3 > 0, "hot").otherwise(F.col("id").cast("string")).alias("user"),
+                                            F.col("id").cast("string").alias("location"), F.lit(1).alias("visits")).repartition(8)
+        from corvid.operators.grouping import share_of_group
+        shares = share_of_group(counts, "user", "visits", "total", "share")
+        shares.collect()
+        assert "skew=true" in shares._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_probabilities_sum_to_one(spark, sf01):
@@ -74,6 +100,7 @@ def test_report_job_writes_ordered_lines(spark, sf001, tmp_dir):
     from corvid.sources.tables import table_path
     out = tmp_dir + "/report"
     table = C.run_location_report(spark, table_path(sf001, "checkin_lines"), out)
-    written = [r.value for r in spark.read.text(out + "/lines").collect()]
+    files = sorted(__import__("glob").glob(out + "/lines/part-*"))
+    written = [line for f in files for line in open(f, encoding="utf-8", newline="\n").read().split("\n")[:-1]]
     want = [r.line for r in table.orderBy("location", "rank").collect()]
-    assert sorted(written) == sorted(want)
+    assert written == want

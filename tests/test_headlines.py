@@ -27,19 +27,14 @@ def _headlines(spark, rows):
 
 
 def test_hand_worked_top_three(spark):
-    # three years; every kept term occurs in one year only, so weight = tf * log10(3)
-    rows = ["20030101,council welcomes insurance", "20030102,council insurance", "20030103,council welcomes",
-            "20030104,the a", "20040101,cowboys eels survive", "20040102,cowboys eels survive",
-            "20200101,coronavirus china economy", "20200102,coronavirus china economy",
-            "20200103,coronavirus", "20200104,coronavirus the"]
-    stops = spark.createDataFrame([("the",), ("a",)], "word string")
+    # made-up headlines of two years: a term of one year weighs tf * log10(2), one of both years weighs 0
+    rows = ["20110301,harbour lamps flicker", "20110302,harbour lamps", "20110303,of harbour", "20120101,orchard opens",
+            "20120102,late orchard gate opens", "20120103,lamps of"]
+    stops = spark.createDataFrame([("of",)], "word string")
     tf = H.term_frequency(H.parse_headlines(_headlines(spark, rows)), stops)
     report = {r.year: r.line for r in H.top_terms_report(H.top_terms(H.term_weights(tf), 3)).collect()}
-    assert report == {
-        2003: "2003\tcouncil,1.431364;insurance,0.954243;welcomes,0.954243",
-        2004: "2004\tcowboys,0.954243;eels,0.954243;survive,0.954243",
-        2020: "2020\tcoronavirus,1.908485;china,0.954243;economy,0.954243",
-    }
+    assert report == {2011: "2011\tharbour,0.90309;flicker,0.30103;lamps,0.0",
+                      2012: "2012\topens,0.60206;orchard,0.60206;gate,0.30103"}
 
 
 def test_edge_cases(spark):

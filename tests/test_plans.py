@@ -29,10 +29,15 @@ def test_no_python_or_all_pairs(spark, sf001, job):
 
 
 def test_checkin_scan_reads_two_columns(spark, sf001):
-    plan = _plan(C.run_checkin_probability(spark, sf001))
+    # the probabilities read the same counts, but store them before their plan begins
+    plan = _plan(C.run_checkin_visit_counts(spark, sf001))
     assert "ReadSchema: struct<line_id:bigint,line:string>" in plan
 
 
 def test_report_filters_reach_the_scan(spark, sf001):
     plan = _plan(A.run_multi_format_courses(spark, sf001))
     assert "PushedFilters: [IsNotNull(year), IsNotNull(term), EqualTo(year,2002), EqualTo(term,S1)]" in plan
+
+
+def test_approximate_counts_do_not_remove_copies_first(spark, sf001):
+    assert _plan(C.run_approx_location_visitors(spark, sf001)).count("Exchange") == 1

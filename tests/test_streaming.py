@@ -1,6 +1,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from corvid.streaming import ticks as TK
@@ -101,3 +103,39 @@ def test_daily_merge_is_idempotent(spark, tmp_dir):
     assert spark_rows(merger.table()) == after_first
     assert merger.merge(lines, load_date()) == 1                  # only the second day is new
     assert spark_rows(merger.table()) == spark_rows(C.checkin_probability(C.parse_checkins(lines)))
+
+
+def test_zip_counts_late_ticks_or_fails(spark, tmp_dir):
+    src, sink, ckpt = (os.path.join(tmp_dir, n) for n in ("in", "out", "ckpt"))
+    _arrive(_ticks(spark, [("a", 1, 10, 60), ("a", 2, 20, 100)]), src)
+    TK.tick_zip_stream(spark, src, sink, ckpt)
+    _arrive(_ticks(spark, [("b", 1, 11, 0)]), src)                 # 100 minutes behind the newest tick
+    TK.tick_zip_stream(spark, src, sink, ckpt)
+    assert [(r.seq, r.value_left, r.value_right) for r in spark.read.parquet(sink).collect()] == [(1, 10, 11)]
+    _arrive(_ticks(spark, [("a", 3, 30, 1_000), ("b", 4, 0, 1_000)]), src)
+    TK.tick_zip_stream(spark, src, sink, ckpt)
+    _arrive(_ticks(spark, [("b", 2, 21, 101)]), src)               # too late to be joined
+    with pytest.raises(RuntimeError, match="late"):
+        TK.tick_zip_stream(spark, src, sink, ckpt)
+
+
+def test_damaged_commit_log_is_an_error(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "v")
+    table = VersionedTable(spark, path)
+    table.publish(spark.createDataFrame([(1,)], "x int"), 0)
+    for folder, _, names in os.walk(os.path.join(path, "_commits")):
+        for name in names:
+            with open(os.path.join(folder, name), "wb") as f:      # deliberately corrupted for the test
+                f.write(b"not parquet")
+    with pytest.raises(Exception):
+        table.current()
+
+
+def test_daily_merge_counts_late_lines_of_a_merged_day(spark, tmp_dir):
+    from corvid.streaming.jobs import DailyCheckinMerge, load_date
+    day = lambda i, line: (i, line, "f", dt.datetime(2020, 1, 1, 8 + i))
+    frame = lambda rows: spark.createDataFrame(rows, "line_id long, line string, file_name string, loaded_at timestamp_ntz")
+    merger = DailyCheckinMerge(spark, os.path.join(tmp_dir, "late"))
+    assert merger.merge(frame([day(1, "u1,l1,t")]), load_date()) == 1
+    assert merger.merge(frame([day(1, "u1,l1,t"), day(2, "u1,l2,t")]), load_date()) == 1
+    assert {(r.location, r.visits, r.probability) for r in merger.table().collect()} == {("l1", 1, 0.5), ("l2", 1, 0.5)}
