@@ -28,14 +28,14 @@ def balanced_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str
                         F.crc32(F.coalesce(F.col(text), F.lit("")).cast("binary")).alias("crc"))
     placed = cumulative_within_groups(sized, [], [F.col("crc"), F.col("doc")],
                                       {"bytes_to": F.col("size"), "rows_to": F.lit(1).cast("long")}).checkpoint()
-    total = placed.agg(F.max("bytes_to").alias("total"))
+    total = placed.agg(F.max("bytes_to")).first()[0] or 0
     groups = placed.groupBy("crc").agg(F.sum("size").alias("group_bytes"), F.count(F.lit(1)).alias("n"),
-                                       F.min(F.col("bytes_to") - F.col("size")).alias("group_from")).where("n > 1").drop("n")
-    share = F.col("total") / F.lit(shards)
+                                       F.min(F.col("bytes_to") - F.col("size")).alias("group_from")).where("n > 1").drop("n").checkpoint()
+    share = F.lit(max(total, 1) / shards)
     begins = F.when(F.col("group_bytes") <= share * WHOLE_GROUP_SHARE, F.col("group_from")).otherwise(
         F.col("bytes_to") - F.col("size"))
-    cut = (placed.join(groups, "crc", "left").crossJoin(F.broadcast(total))
-           .withColumn("shard", F.least(F.floor(begins / share), F.lit(shards - 1)).cast("int")).drop("total", "group_bytes", "group_from"))
+    cut = (placed.join(groups, "crc", "left")
+           .withColumn("shard", F.least(F.floor(begins / share), F.lit(shards - 1)).cast("int")).drop("group_bytes", "group_from"))
     firsts = cut.groupBy("shard").agg(F.min("rows_to").alias("first"))
     return cut.join(F.broadcast(firsts), "shard").select(
         F.col("doc").alias(key), "size", F.col("crc").alias("text_crc32"), "shard",
