@@ -11,8 +11,9 @@ partitions, and are packed again, until one partition holds all that is left.
 from __future__ import annotations
 
 import os
+import re
 from array import array
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,22 +26,43 @@ from corvid.sources.tables import scan_table
 
 PIECES_PER_TASK = 100_000
 MAX_ROUNDS = 6
+#: Contractions, words, single digits and runs of other signs of a lower-cased text without ``beyond_latin`` characters.
+plain_parts = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+").findall
+beyond_latin = re.compile(r"[^\t\n\r -~À-ÖØ-öø-ÿ]").search
+PROBE = "We'll see 12 Words, don't we?! (It's 'so'.)"
 
 
+@lru_cache(maxsize=1)
 def _tokenizer(definition: str):
-    """text -> ids as little-endian 32-bit integers, with white-space-separated words looked up in a cache."""
+    """text -> ids as little-endian 32-bit integers, kept with its caches for all tasks of a Python worker.
+
+    Texts in ASCII and Latin-1 letters are lower-cased and taken apart by ``plain_parts``, if a probe tells
+    that the tokenizer does the same; others are cut at white space. Either way, parts seen before are looked
+    up. Texts with a special token written out go through the tokenizer as a whole.
+    """
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(definition)
     normal, split, model = tokenizer.normalizer, tokenizer.pre_tokenizer, tokenizer.model
-    ids = Memo(lambda part: array("I", [t.id for t in model.tokenize(part)]).tobytes())
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+    def parts(text: str) -> list[str]:
+        text = normal.normalize_str(text) if normal else text
+        return [part for part, _ in split.pre_tokenize_str(text)] if split else [text]
+
+    def ids(part: str) -> bytes:
+        return array("I", [t.id for t in model.tokenize(part)]).tobytes()
 
-    def word_ids(word: str) -> bytes:
-        text = normal.normalize_str(word) if normal else word
-        return b"".join([ids[part] for part, _ in (split.pre_tokenize_str(text) if split else [(text, None)])])
+    words = Memo(lambda word: b"".join(map(ids, parts(word))), 400_000)
+    as_probed = parts(PROBE) == plain_parts(PROBE.lower())
+    known = Memo(lambda part: ids(part) if part.isascii() else words.compute(part), 400_000)
 
-    words = Memo(word_ids, 400_000)
-    words[""] = b""
-    return lambda text: b"".join(map(words.__getitem__, text.replace("\n", " ").split(" ")))
+    def encode(text: str) -> bytes:
+        if any(token in text for token in special):
+            return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if as_probed and not beyond_latin(text):
+            return b"".join(map(known.__getitem__, plain_parts(text.lower())))
+        return b"".join(map(words.__getitem__, text.replace("\n", " ").split(" ")))
+    return encode
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1,
@@ -50,7 +72,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
     Returns ``key``, ``piece`` (from 0), ``start`` (ids before it), ``length`` and ``ids`` (binary,
     little-endian unsigned 32-bit). Each document ends with ``end_id``; a null or empty text is that id
     alone. The tokenizer must drop white space, so that words can be tokenised apart; special tokens
-    written out in a text are ordinary text. The file is read here and sent to the tasks.
+    written out in a text get their own ids. The file is read here and sent to the tasks.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
