@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from corvid.operators.ranking import rank_within_groups
 from corvid.operators.relational import checked_broadcast, single_value
 from corvid.session import scratch_path
-from corvid.sources.tables import scan_table
+from corvid.sources.tables import define_view, scan_table
 
 # Default report parameters. Unit names come from the fixed unit catalogue.
 DEFAULT_UNIT = "School of Mineral Sciences"
@@ -270,6 +270,26 @@ def dependent_subjects_all(subjects: DataFrame) -> DataFrame:
             .unionByName(by_text).distinct())
 
 
+def register_table_functions(affiliations: DataFrame, orgunits: DataFrame, subjects: DataFrame) -> None:
+    """Make ``staff_history(staff_id)`` and ``dependent_subjects(subject_code)`` callable in the session's SQL.
+
+    They read the given tables through temporary views, so a call's argument filters the scan.
+    """
+    spark = affiliations.sparkSession
+    define_view(_history_rows(affiliations, orgunits), "staff_history_rows")
+    define_view(subjects, "subject_prerequisites")
+    spark.sql("""
+        CREATE OR REPLACE TEMPORARY FUNCTION staff_history(staff_id BIGINT)
+        RETURNS TABLE (position BIGINT, line STRING)
+        RETURN SELECT row_number() OVER (PARTITION BY staff ORDER BY starting NULLS LAST, role_name, longname), line
+               FROM staff_history_rows WHERE staff = staff_history.staff_id""")
+    spark.sql("""
+        CREATE OR REPLACE TEMPORARY FUNCTION dependent_subjects(subject_code STRING)
+        RETURNS TABLE (code STRING)
+        RETURN SELECT code FROM subject_prerequisites
+               WHERE substring(code, 1, 4) = substring(upper(subject_code), 1, 4) AND contains(_prereq, upper(subject_code))""")
+
+
 def academic_load(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write the normalised tables the reports read and return ``(table, rows)`` for each.
 

@@ -17,7 +17,7 @@ from corvid.operators.ranking import top_k_per_group
 from corvid.operators.relational import checked_broadcast
 from corvid.session import scratch_path
 from corvid.sources.tables import scan_table, table_path
-from corvid.sources.text import write_lines
+from corvid.sources.text import read_lines, write_lines
 
 def _has_year() -> Column:
     return F.col("line").rlike("^[0-9]{4}")
@@ -97,10 +97,16 @@ def approx_year_vocabulary_from_headlines(headlines: DataFrame, stop_words: Data
 
 
 def run_top_terms_report(spark: SparkSession, input_path: str, output_path: str, stopword_path: str,
-                         k: int = 3) -> DataFrame:
-    """Whole job: headline lines and stop words (Parquet tables) in, one text line per year out, years ascending."""
-    headlines = parse_headlines(spark.read.parquet(input_path))
-    stops = spark.read.parquet(stopword_path)
+                         k: int = 3, text: bool = False) -> DataFrame:
+    """Whole job: headline lines and stop words in, one text line per year out, years ascending.
+
+    Both inputs are Parquet tables, or text files with one headline or word a line if ``text``.
+    """
+    if text:
+        lines, stops = read_lines(spark, input_path, "headline_id"), spark.read.text(stopword_path).withColumnRenamed("value", "word")
+    else:
+        lines, stops = spark.read.parquet(input_path), spark.read.parquet(stopword_path)
+    headlines = parse_headlines(lines)
     report = top_terms_report(top_terms(term_weights(term_frequency(headlines, stops)), k))
     table = f"{output_path.rstrip('/')}/table"
     report.write.mode("overwrite").parquet(table)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.functions.text import json_quote
@@ -32,6 +32,6 @@ def write_keyed_lines(df: DataFrame, key: str, value: str, path: str, order: lis
     write_lines(df.withColumn("_line", keyed_line(key, value)), "_line", path, order)
 
 
-def read_lines(spark, path: str) -> DataFrame:
-    """Read text files as a single ``value`` column, one row per line."""
-    return spark.read.text(path)
+def read_lines(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """Text files as ``key`` and ``line``, one row per line; the numbers in ``key`` keep equal lines apart."""
+    return spark.read.text(path).select(F.monotonically_increasing_id().alias(key), F.col("value").alias("line"))

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corvid.plans import academic as A
+from corvid.sources.tables import scan_table
 from tests.compare import assert_same
 
 CASES = [
@@ -118,3 +119,11 @@ def test_high_average_rules(spark):
     assert [tuple(r) for r in A.high_average_students(degrees, enrol, courses, people).collect()] == [(10, "p1")]
     credits = A.high_average_credits(degrees, enrol, courses, subjects).collect()
     assert sorted(tuple(r) for r in credits) == [(1, 7, 1, 6), (1, 7, 2, 6)]
+
+
+def test_table_functions_equal_the_reports(spark, sf01):
+    A.register_table_functions(*[scan_table(spark, sf01, name) for name in ("affiliations", "orgunits", "subjects")])
+    history = spark.sql("SELECT * FROM staff_history(0)")
+    assert sorted(history.collect()) == sorted(A.run_staff_history(spark, sf01, 0).collect()) != []
+    dependents = spark.sql(f"SELECT * FROM dependent_subjects('{A.DEFAULT_DEPENDENT_CODE}')")
+    assert sorted(dependents.collect()) == sorted(A.run_dependent_subjects(spark, sf01).collect()) != []

@@ -104,3 +104,10 @@ def test_report_job_writes_ordered_lines(spark, sf001, tmp_dir):
     written = [line for f in files for line in open(f, encoding="utf-8", newline="\n").read().split("\n")[:-1]]
     want = [r.line for r in table.orderBy("location", "rank").collect()]
     assert written == want
+
+
+def test_report_from_text_files_counts_equal_lines(spark, tmp_path):
+    (tmp_path / "visits.txt").write_text("ann,pier,1\nann,pier,1\nann,mill,2\nbob,pier,9\n\n")
+    table = C.run_location_report(spark, str(tmp_path / "visits.txt"), str(tmp_path / "out"), text=True)
+    found = {(r.location, r["rank"], r.user): r.probability for r in table.collect()}
+    assert found == {("mill", 1, "ann"): pytest.approx(1 / 3), ("pier", 1, "bob"): 1.0, ("pier", 2, "ann"): pytest.approx(2 / 3)}

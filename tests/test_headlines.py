@@ -78,3 +78,11 @@ def test_report_job_lines_in_year_order(spark, sf001, tmp_dir):
     files = sorted(__import__("glob").glob(out + "/lines/part-*"))
     years = [int(line.split("\t")[0]) for f in files for line in open(f, encoding="utf-8").read().splitlines()]
     assert years == sorted(years) and len(years) == len(set(years))
+
+
+def test_report_from_text_files(spark, tmp_path):
+    (tmp_path / "headlines.txt").write_text("20110304,harbour wall rises\n20120506,the harbour freezes\nno date\n")
+    (tmp_path / "stop.txt").write_text("the\n")
+    table = H.run_top_terms_report(spark, str(tmp_path / "headlines.txt"), str(tmp_path / "out"), str(tmp_path / "stop.txt"), 1, text=True)
+    lines = {r.year: r.line for r in table.collect()}
+    assert set(lines) == {2011, 2012} and "rises" in lines[2011] and "freezes" in lines[2012]

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corvid.ml import features as FE
+from corvid.ml.suite import read_specimens
 from tests.compare import assert_same
 
 CASES = [
@@ -65,3 +66,10 @@ def test_quantile_bins_rank_error(spark, sf01):
     for pts in by_feature.values():
         vals = [v for _, v in sorted(pts)]
         assert vals == sorted(vals)
+
+
+def test_specimens_from_csv_without_header(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text("M,0.4,0.3,0.1,0.5,0.2,0.1,0.15,15\nI,0.3,0.2,0.1,0.2,0.1,0.05,0.05,7\n")
+    raw = read_specimens(spark, str(tmp_path / "rows.csv"))
+    assert [(r.sex, r.shell_weight, r.rings) for r in raw.orderBy("specimen_id").collect()] == [("M", 0.15, 15), ("I", 0.05, 7)]
+    assert FE.specimen_features(raw).count() == 2
