@@ -69,7 +69,7 @@ def test_pieces_hold_the_tokenizers_ids_and_sequences_have_no_gaps(spark):
     from tokenizers import Tokenizer
     path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
-    texts = ODD + [prose(i, 20 + 7 * i) for i in range(60)]
+    texts = ODD + ["End.<|endoftext|> Now", "ÉTÉ, straße; We'LL see 42 (or so)!", "ΟΔΟΣ, İs J̌ K"] + [prose(i, 20 + 7 * i) for i in range(60)]
     pieces = packing.token_pieces(documents(spark, texts), path, capacity=500)
     ids: dict[int, list] = {}
     for r in pieces.orderBy("doc_id", "piece").collect():
