@@ -48,6 +48,14 @@ def test_reports_are_not_trivially_empty(spark, sf01):
         assert job(spark, sf01).count() > 0, job.__name__
 
 
+@pytest.mark.parametrize("name", ["all_top_grade_students", "high_average_students", "high_average_credits"])
+def test_rare_students_are_found_in_the_larger_tables(spark, duck, sf1, name):
+    _, job, sql, columns = next(case for case in CASES if case[0] == name)
+    found = job(spark, sf1)
+    assert not found.isEmpty()
+    assert_same(found, duck(sf1), sql, columns)
+
+
 def _units(spark):
     rows = [(1, "School", "Unit Alpha", [(1, "a", "x", "s")]), (2, "School", "Unit Alpha Two", None),
             (3, "School", "Unit Beta", []), (4, "School", "Unit Gamma", [(1, "a", "x", "s"), (2, "b", "y", "s")])]
