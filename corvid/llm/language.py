@@ -52,26 +52,28 @@ def _count(batches):
 
 
 class LanguageModel:
-    """Log frequencies of words and n-grams for each of ``languages``."""
+    """Log frequencies of words and n-grams for each of ``languages``: a row of ``logs[size]`` for each of ``parts[size]``.
+
+    Every task loads the model, and a few large arrays load much faster than one for each part.
+    """
 
     def __init__(self, counts: list[tuple[str, int, str, int]]):
         self.languages = sorted({lang for lang, *_ in counts})
         place = {lang: i for i, lang in enumerate(self.languages)}
-        self.parts: list[dict[str, np.ndarray]] = [{} for _ in range(LONGEST + 1)]
-        totals = np.ones((LONGEST + 1, len(place)))
+        self.parts: list[dict[str, int]] = [{} for _ in range(LONGEST + 1)]
+        for _, size, part, _ in counts:
+            self.parts[size].setdefault(part, len(self.parts[size]))
+        seen = [np.zeros((len(parts), len(place))) for parts in self.parts]
         for lang, size, part, n in counts:
-            self.parts[size].setdefault(part, np.zeros(len(place)))[place[lang]] += n
-            totals[size, place[lang]] += n
-        for size, table in enumerate(self.parts):
-            for part, seen in table.items():
-                table[part] = np.log((seen + 0.5) / totals[size])
+            seen[size][self.parts[size][part], place[lang]] += n
+        self.logs = [np.log((table + 0.5) / (table.sum(axis=0) + 1)) for table in seen]
 
     def word(self, word: str) -> np.ndarray:
         if (known := self.parts[0].get(word)) is not None:
-            return known
+            return self.logs[0][known]
         for size in range(LONGEST, 0, -1):
-            if seen := [s for g in _grams(word, size) if (s := self.parts[size].get(g)) is not None]:
-                return np.mean(seen, axis=0)
+            if seen := [row for g in _grams(word, size) if (row := self.parts[size].get(g)) is not None]:
+                return self.logs[size][seen].mean(axis=0)
         return np.zeros(len(self.languages))
 
 
