@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,20 +39,59 @@ FIRM = frozenset("""nav menu menubar navbar navigation breadcrumb breadcrumbs fo
 ad ads adslot advert advertisement advertising sponsor sponsored promo promotion cookie cookies consent gdpr notice alert popup modal
 overlay newsletter subscribe subscription comment comments disqus reply replies respond discussion related recommended share sharing social
 widget toolbar pagination pager copyright disclaimer""".split())
+#: A name made of such words and these is a sure sign (comment-list); with other words it is a weak one ...
+PLAIN = frozenset("""area article bar block body box button buttons card container content div entry footer group inner item items link links
+list main outer page panel post posts section site slot story text title wrap wrapper""".split()) | LOOSE
+#: ... and with these it tells what else the page has (has-sidebar, comments-open). Page builders call any element a widget.
+STATES = frozenset("has have no not with without open opened closed enabled disabled".split())
+BUILDER = frozenset(["widget"])
 
 NEIGHBOURS, SIBLINGS = 0.6, 0.6
 
 
 class Block:
-    """A run of text: the words in links, the parent element, and where it stands."""
-    __slots__ = ("text", "linked", "parent", "tag", "article", "loose", "firm")
+    """A run of text: the words in links, the parent element, where it stands, and the marks of boilerplate on it."""
+    __slots__ = ("text", "linked", "parent", "tag", "article", "around", "marks", "firm", "loose", "weak")
+
+
+@lru_cache(maxsize=20_000)
+def mark(name: str) -> tuple[str, str] | None:
+    """The kind of boilerplate that a class name, id, role or tag stands for (firm, loose or weak), and the name's words."""
+    parts = [part.lower() for part in NAME_PARTS.findall(name)]
+    words = {part for part in parts if len(part) > 2 or part in FIRM or part in STATES}
+    firm = words & FIRM
+    if words & STATES:
+        return None
+    kind = "firm" if firm and words <= FIRM | PLAIN else "loose" if words & LOOSE else "weak" if firm - BUILDER else None
+    return (kind, "-".join(parts)) if kind else None
+
+
+def settle_marks(blocks: list[Block]) -> None:
+    """Decide which marks count for each block.
+
+    Elements of one name wrap the page if they hold most of its text, and of that in articles; text under
+    a sure sign aside. Their name counts only if it is a sure sign itself and no article or main element
+    stands between it and the text.
+    """
+    held, articles = Counter(), Counter()
+    for block in blocks:
+        if any(kind == "firm" for kind, _ in block.marks):
+            continue
+        for m in (None, *(block.marks | block.around)):
+            held[m] += len(block.text)
+            articles[m] += len(block.text) * block.article
+    wide = {m for m in held if 2 * held[m] > held[None] and 5 * articles[m] >= 4 * articles[None]}
+    for block in blocks:
+        kinds = {m[0] for m in block.marks if m[0] == "firm" or m not in wide}
+        kinds.update(m[0] for m in block.around if m[0] != "loose" and m not in wide)
+        block.firm, block.loose, block.weak = "firm" in kinds, "loose" in kinds, "weak" in kinds
 
 
 def page_blocks(page: str) -> list[Block]:
     """The text blocks of a page, in order. Unclosed and misnested elements are taken as they come."""
     blocks: list[Block] = []
-    # an open element: tag, number, in an article, loose and firm boilerplate around it
-    stack = [("", 0, False, False, False)]
+    # an open element: tag, number, in an article, marks around that article, marks since
+    stack = [("", 0, False, frozenset(), frozenset())]
     text: list[str] = []
     linked = number = links = at = 0
 
@@ -62,7 +102,7 @@ def page_blocks(page: str) -> list[Block]:
             if words:
                 block = Block()
                 block.text, block.linked = words, min(1.0, linked / len(words))
-                block.tag, block.parent, block.article, block.loose, block.firm = stack[-1]
+                block.tag, block.parent, block.article, block.around, block.marks = stack[-1]
                 if len(stack) > 1 and block.tag not in ("div", "td", "section", "article", "main", "body"):
                     block.parent = stack[-2][1]
                 blocks.append(block)
@@ -107,16 +147,18 @@ def page_blocks(page: str) -> list[Block]:
             continue
         if tag in ("p", "li", "tr", "td", "dt", "dd") and stack[-1][0] == tag:
             stack.pop()
-        _, _, article, loose, firm = stack[-1]
-        names = {tag}
+        _, _, article, around, marks = stack[-1]
+        names = [tag]
         if attributes and tag not in ("html", "body"):
             for m in NAMES.finditer(attributes):
-                names.update(part.lower() for part in NAME_PARTS.findall(m[1] or m[2] or m[3] or ""))
-        if names & ARTICLE and tag in ("article", "main", "div", "section"):
-            article, loose = True, False
+                names += (m[1] or m[2] or m[3] or "").split()
+        found_marks = {m for m in map(mark, names) if m and (m[0] != "weak" or tag not in ARTICLE)}
+        if tag in ARTICLE or tag in ("div", "section") and any(part.lower() in ARTICLE for name in names for part in NAME_PARTS.findall(name)):
+            article, around, marks = True, around | marks, frozenset()
         number += 1
-        stack.append((tag, number, article, loose or not names.isdisjoint(LOOSE), firm or not names.isdisjoint(FIRM)))
+        stack.append((tag, number, article, around, marks | found_marks if found_marks else marks))
     flush()
+    settle_marks(blocks)
     return blocks
 
 
@@ -133,6 +175,8 @@ def leaning(block: Block) -> float:
         score -= 12.0
     elif block.loose and block.tag not in HEADINGS:
         score -= 8.0
+    elif block.weak:
+        score -= 5.0
     return score
 
 

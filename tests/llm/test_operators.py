@@ -205,6 +205,23 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert found == [want, "", "", "\n".join(prose(i, 40) + "." for i in range(4)), ""]
 
 
+ARTICLE = [prose(i, 40) + "." for i in range(4)]
+PARAGRAPHS = "".join(f"<p>{text}</p>" for text in ARTICLE)
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="has-sidebar"><article>{}</article></div>',
+    '<article class="post comments-open">{}</article>',
+    '<article class="post category-advertising">{}</article>',
+    '<div class="sidebar-wrapper"><main>{}</main></div>',
+    '<div class="elementor-top-section"><div class="elementor-widget elementor-widget-text"><div class="elementor-widget-container">{}</div></div></div>',
+    '<form id="page-form"><div class="vendor-overlay">{}</div></form>',
+])
+def test_names_of_page_wide_wrappers_do_not_cost_the_article(page):
+    around = '<nav><a href="/">Home</a></nav>', f'<div class="comment-list"><article class="comment-body">{prose(9, 60)}.</article></div>'
+    assert main_text.article_text(page.format(PARAGRAPHS).join(around)) == "\n".join(ARTICLE)
+
+
 def test_minimum_cut_costs_no_more_than_any_labelling():
     rng = random.Random(5)
     for _ in range(30):
