@@ -13,6 +13,7 @@ import html
 import re
 from collections import Counter, deque
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,14 +23,17 @@ from corvid.llm.batches import per_value
 from corvid.sources.tables import scan_table
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][\w:-]*)([^>]*)(?:>|\Z)""", re.S)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?false)|display\s*:\s*none""", re.I)
+NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
+MAY_HIDE = re.compile(r"hidden|display", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNREAD = frozenset("script style noscript template textarea title svg math iframe object select option button canvas audio video".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small
 span strike strong sub sup time tt u var wbr""".split())
+#: Elements that are the parent of the text right in them; that of a paragraph or list item is the element around it.
+HOLDERS = frozenset("div td section article main body".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE = frozenset("article main".split())
 #: Elements and class names around an article may mean nothing for it (a form or header that wraps the page) ...
@@ -54,6 +58,32 @@ class Block:
     __slots__ = ("text", "linked", "parent", "tag", "article", "around", "marks", "firm", "loose", "weak")
 
 
+class Element(NamedTuple):
+    """An open element: whether it is in an article, the marks around that article and since, and whether its text is left out."""
+    tag: str
+    number: int = 0
+    parent: int = 0
+    article: bool = False
+    around: frozenset = frozenset()
+    marks: frozenset = frozenset()
+    unread: bool = False
+
+
+def read_attributes(attributes: str) -> dict[str, str]:
+    """Values by lower-case name; the first one counts."""
+    values: dict[str, str] = {}
+    for name, *value in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))
+    return values
+
+
+def is_hidden(attributes: str) -> bool:
+    if not MAY_HIDE.search(attributes):
+        return False
+    values = read_attributes(attributes)
+    return values.get("hidden", "false").lower() != "false" or bool(NOT_SHOWN.search(values.get("style", "")))
+
+
 @lru_cache(maxsize=20_000)
 def mark(name: str) -> tuple[str, str] | None:
     """The kind of boilerplate that a class name, id, role or tag stands for (firm, loose or weak), and the name's words."""
@@ -90,8 +120,8 @@ def settle_marks(blocks: list[Block]) -> None:
 def page_blocks(page: str) -> list[Block]:
     """The text blocks of a page, in order. Unclosed and misnested elements are taken as they come."""
     blocks: list[Block] = []
-    # an open element: tag, number, in an article, marks around that article, marks since
-    stack = [("", 0, False, frozenset(), frozenset())]
+    stack = [Element("")]
+    place = stack[0]
     text: list[str] = []
     linked = number = links = at = 0
 
@@ -102,9 +132,7 @@ def page_blocks(page: str) -> list[Block]:
             if words:
                 block = Block()
                 block.text, block.linked = words, min(1.0, linked / len(words))
-                block.tag, block.parent, block.article, block.around, block.marks = stack[-1]
-                if len(stack) > 1 and block.tag not in ("div", "td", "section", "article", "main", "body"):
-                    block.parent = stack[-2][1]
+                block.tag, _, block.parent, block.article, block.around, block.marks, _ = place
                 blocks.append(block)
             text.clear()
         linked = 0
@@ -112,7 +140,9 @@ def page_blocks(page: str) -> list[Block]:
     while at < len(page):
         found = MARKUP.search(page, at)
         piece = page[at:found.start()] if found else page[at:]
-        if piece:
+        unread = stack[-1].unread
+        if piece and not unread:
+            place = stack[-1]
             text.append(piece)
             linked += len(piece) if links else 0
         if not found:
@@ -122,41 +152,46 @@ def page_blocks(page: str) -> list[Block]:
         if not tag:
             continue
         closing, attributes = found[1] or found[4], found[3] or found[6] or ""
-        if tag in INLINE:
+        hides = not closing and attributes and tag not in VOID and tag not in ("html", "body") and is_hidden(attributes)
+        if tag in INLINE and not unread and not hides:
             if tag == "a":
                 links = 0 if closing else 1
             elif tag == "br":
                 text.append(" ")
-            if closing or not attributes or tag in VOID or not HIDDEN.search(attributes):
-                continue
-        if not closing and (tag in UNREAD or (attributes and tag not in VOID and HIDDEN.search(attributes) and tag not in ("html", "body"))):
-            if tag not in INLINE:
-                flush()
+            continue
+        if not unread and tag not in INLINE:
+            flush()
+        if not closing and tag in UNREAD:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page) if tag in UNREAD else at
+            at = end.end() if end else len(page)
             continue
-        flush()
-        links = 0
+        if not unread and not hides:
+            links = 0
         if tag in VOID:
             continue
         if closing:
             for i in range(len(stack) - 1, max(0, len(stack) - 60), -1):
-                if stack[i][0] == tag:
+                if stack[i].tag == tag:
+                    if unread and not stack[i].unread:
+                        flush()
+                        links = 0
                     del stack[i:]
                     break
             continue
-        if tag in ("p", "li", "tr", "td", "dt", "dd") and stack[-1][0] == tag:
+        if tag in ("p", "li", "tr", "td", "dt", "dd") and stack[-1].tag == tag:
             stack.pop()
-        _, _, article, around, marks = stack[-1]
+        outer = stack[-1]
+        article, around, marks = outer.article, outer.around, outer.marks
         names = [tag]
         if attributes and tag not in ("html", "body"):
-            for m in NAMES.finditer(attributes):
-                names += (m[1] or m[2] or m[3] or "").split()
+            values = read_attributes(attributes)
+            names += " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
         found_marks = {m for m in map(mark, names) if m and (m[0] != "weak" or tag not in ARTICLE)}
         if tag in ARTICLE or tag in ("div", "section") and any(part.lower() in ARTICLE for name in names for part in NAME_PARTS.findall(name)):
             article, around, marks = True, around | marks, frozenset()
         number += 1
-        stack.append((tag, number, article, around, marks | found_marks if found_marks else marks))
+        stack.append(Element(tag, number, number if tag in HOLDERS else outer.number, article, around,
+                             marks | found_marks if found_marks else marks, bool(hides or outer.unread)))
     flush()
     settle_marks(blocks)
     return blocks

@@ -222,6 +222,16 @@ def test_names_of_page_wide_wrappers_do_not_cost_the_article(page):
     assert main_text.article_text(page.format(PARAGRAPHS).join(around)) == "\n".join(ARTICLE)
 
 
+@pytest.mark.parametrize("page, want", [
+    ('<main class="overflow-hidden"><p>{}</p></main>', "{}"),
+    ('<article><p>{} <a href="/hidden-gems">gems</a> follow.</p></article>', "{} gems follow."),
+    ('<article><div hidden><div>One</div> two</div><p>{} <span style="color:red; display:none">three <span>four</span> five</span> six.</p></article>', "{} six."),
+    ('<article><p>{} <span hidden>seven</p><p hidden>eight<p>Nine.</article>', "{}\nNine."),
+])
+def test_only_hidden_elements_are_left_out_and_whole(page, want):
+    assert main_text.article_text(page.format(ARTICLE[0])) == want.format(ARTICLE[0])
+
+
 def test_minimum_cut_costs_no_more_than_any_labelling():
     rng = random.Random(5)
     for _ in range(30):
