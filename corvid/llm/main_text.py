@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter, deque
+from collections import Counter, defaultdict, deque
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -34,6 +34,9 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em
 span strike strong sub sup time tt u var wbr""".split())
 #: Elements that are the parent of the text right in them; that of a paragraph or list item is the element around it.
 HOLDERS = frozenset("div td section article main body".split())
+#: Parts of a table and the open parts that they end.
+CELLS = dict.fromkeys(("td", "th"), ("td", "th")) | {"tr": ("td", "th", "tr")}
+CELLS |= dict.fromkeys(("thead", "tbody", "tfoot"), ("td", "th", "tr", "thead", "tbody", "tfoot", "caption"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE = frozenset("article main".split())
 #: Elements and class names around an article may mean nothing for it (a form or header that wraps the page) ...
@@ -121,6 +124,7 @@ def page_blocks(page: str) -> list[Block]:
     """The text blocks of a page, in order. Unclosed and misnested elements are taken as they come."""
     blocks: list[Block] = []
     stack = [Element("")]
+    depths: dict[str, list[int]] = defaultdict(list)  # where in the stack elements of a tag are
     place = stack[0]
     text: list[str] = []
     linked = number = links = at = 0
@@ -137,6 +141,18 @@ def page_blocks(page: str) -> list[Block]:
             text.clear()
         linked = 0
 
+    def close(depth: int) -> None:
+        nonlocal links
+        if stack[-1].unread and not stack[depth].unread:
+            flush()
+            links = 0
+        for element in stack[depth:]:
+            depths[element.tag].pop()
+        del stack[depth:]
+
+    def innermost(tags: tuple[str, ...]) -> int:
+        return max(depths[t][-1] if depths[t] else 0 for t in tags)
+
     while at < len(page):
         found = MARKUP.search(page, at)
         piece = page[at:found.start()] if found else page[at:]
@@ -170,16 +186,18 @@ def page_blocks(page: str) -> list[Block]:
         if tag in VOID:
             continue
         if closing:
-            for i in range(len(stack) - 1, max(0, len(stack) - 60), -1):
-                if stack[i].tag == tag:
-                    if unread and not stack[i].unread:
-                        flush()
-                        links = 0
-                    del stack[i:]
-                    break
+            if depths[tag]:
+                close(depths[tag][-1])
             continue
-        if tag in ("p", "li", "tr", "td", "dt", "dd") and stack[-1].tag == tag:
-            stack.pop()
+        if tag in CELLS:
+            while (depth := innermost(CELLS[tag])) > innermost(("table",)):
+                close(depth)
+        elif tag in ("p", "li", "dt", "dd"):
+            depth = len(stack) - 1
+            while stack[depth].tag in INLINE:
+                depth -= 1
+            if stack[depth].tag == tag:
+                close(depth)
         outer = stack[-1]
         article, around, marks = outer.article, outer.around, outer.marks
         names = [tag]
@@ -190,6 +208,7 @@ def page_blocks(page: str) -> list[Block]:
         if tag in ARTICLE or tag in ("div", "section") and any(part.lower() in ARTICLE for name in names for part in NAME_PARTS.findall(name)):
             article, around, marks = True, around | marks, frozenset()
         number += 1
+        depths[tag].append(len(stack))
         stack.append(Element(tag, number, number if tag in HOLDERS else outer.number, article, around,
                              marks | found_marks if found_marks else marks, bool(hides or outer.unread)))
     flush()

@@ -232,6 +232,15 @@ def test_only_hidden_elements_are_left_out_and_whole(page, want):
     assert main_text.article_text(page.format(ARTICLE[0])) == want.format(ARTICLE[0])
 
 
+@pytest.mark.parametrize("page", [
+    "<aside><table>" + "<tr><td>Cell" * 100 + "</table></aside><div><p>{}</p></div>",
+    "<nav><table><tbody>" + "<tr><td><p>Cell<td><b>Cell</b>" * 100 + "</nav><div><p>{}</p></div>",
+    '<div class="comments">' + "<section>Said" * 100 + "</div><div><p>{}</p></div>",
+])
+def test_boilerplate_ends_at_its_closing_tag_however_much_is_open(page):
+    assert main_text.article_text(page.format(ARTICLE[0])) == ARTICLE[0]
+
+
 def test_minimum_cut_costs_no_more_than_any_labelling():
     rng = random.Random(5)
     for _ in range(30):
