@@ -29,7 +29,14 @@ NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 MAY_HIDE = re.compile(r"hidden|display", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNREAD = frozenset("script style noscript template textarea title svg math iframe object select option button canvas audio video".split())
+#: Elements whose text is left out; in the first ones there is no markup but their closing tag.
+RAW = frozenset("script style noscript textarea title iframe".split())
+UNREAD = frozenset("template svg math object select option button canvas audio video".split())
+#: Elements in drawings and formulas that may hold HTML again.
+FOREIGN_HOLDERS = frozenset("foreignobject annotation-xml".split())
+#: Blocks that can't stand in a drawing, formula or list of choices, and so end one that was left open.
+ENDING = frozenset("""p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre article main section header footer nav aside form""".split())
+SELF_CLOSED = re.compile(r"""(?:^|[\s"'])[^\s"'=]*/$""")
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small
 span strike strong sub sup time tt u var wbr""".split())
 #: Elements that are the parent of the text right in them; that of a paragraph or list item is the element around it.
@@ -62,14 +69,14 @@ class Block:
 
 
 class Element(NamedTuple):
-    """An open element: whether it is in an article, the marks around that article and since, and whether its text is left out."""
+    """An open element: whether it is in an article, the marks around that article and since, and the element that its text is left out for."""
     tag: str
     number: int = 0
     parent: int = 0
     article: bool = False
     around: frozenset = frozenset()
     marks: frozenset = frozenset()
-    unread: bool = False
+    unread: str = ""
 
 
 def read_attributes(attributes: str) -> dict[str, str]:
@@ -128,6 +135,7 @@ def page_blocks(page: str) -> list[Block]:
     place = stack[0]
     text: list[str] = []
     linked = number = links = at = 0
+    unclosed = set()
 
     def flush() -> None:
         nonlocal linked
@@ -177,10 +185,18 @@ def page_blocks(page: str) -> list[Block]:
             continue
         if not unread and tag not in INLINE:
             flush()
-        if not closing and tag in UNREAD:
-            end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+        if not closing and (tag in UNREAD or unread in ("svg", "math")) and attributes.endswith("/") and SELF_CLOSED.search(attributes):
             continue
+        if not closing and tag in RAW:
+            end = None if tag in unclosed else re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
+            if end:
+                at = end.end()
+            elif tag in ("script", "style"):
+                break
+            else:
+                unclosed.add(tag)
+            continue
+        hides = hides or not closing and tag in UNREAD
         if not unread and not hides:
             links = 0
         if tag in VOID:
@@ -189,6 +205,12 @@ def page_blocks(page: str) -> list[Block]:
             if depths[tag]:
                 close(depths[tag][-1])
             continue
+        if tag in ("option", "button"):
+            while stack[-1].unread == tag:
+                close(len(stack) - 1)
+        elif tag in ENDING or tag == "div":
+            while stack[-1].unread in ("svg", "math") or tag != "div" and stack[-1].unread in ("select", "option"):
+                close(len(stack) - 1)
         if tag in CELLS:
             while (depth := innermost(CELLS[tag])) > innermost(("table",)):
                 close(depth)
@@ -199,6 +221,10 @@ def page_blocks(page: str) -> list[Block]:
             if stack[depth].tag == tag:
                 close(depth)
         outer = stack[-1]
+        if tag in UNREAD or outer.unread and tag in FOREIGN_HOLDERS:
+            unread = tag
+        else:
+            unread = outer.unread or (tag if hides else "")
         article, around, marks = outer.article, outer.around, outer.marks
         names = [tag]
         if attributes and tag not in ("html", "body"):
@@ -210,7 +236,7 @@ def page_blocks(page: str) -> list[Block]:
         number += 1
         depths[tag].append(len(stack))
         stack.append(Element(tag, number, number if tag in HOLDERS else outer.number, article, around,
-                             marks | found_marks if found_marks else marks, bool(hides or outer.unread)))
+                             marks | found_marks if found_marks else marks, unread))
     flush()
     settle_marks(blocks)
     return blocks

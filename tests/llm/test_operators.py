@@ -241,6 +241,20 @@ def test_boilerplate_ends_at_its_closing_tag_however_much_is_open(page):
     assert main_text.article_text(page.format(ARTICLE[0])) == ARTICLE[0]
 
 
+@pytest.mark.parametrize("unread", [
+    '<datalist><option value="a"><option value="b"></datalist>',
+    '<select><option>One<option>Two</select>',
+    '<svg width="9" viewBox="0 0 9 9"/>',
+    '<svg><title>Icon</title><style/><g><path d="M0"/></g><foreignObject><p>Drawn</p></foreignObject>',
+    '<div><button>Go<button>Stop</div>',
+    '<iframe src="a">',
+])
+def test_elements_without_a_closing_tag_do_not_cost_the_text_after_them(unread):
+    page = f"<article><p>{ARTICLE[0]}</p>{unread}<p>{ARTICLE[1]}</p><select><option>Last</option></select><svg></svg><p>{ARTICLE[2]}</p></article>"
+    assert main_text.article_text(page) == "\n".join(ARTICLE[:3])
+    assert main_text.article_text(page + "<script>let open = 1; <p>" + ARTICLE[3]) == "\n".join(ARTICLE[:3])
+
+
 def test_minimum_cut_costs_no_more_than_any_labelling():
     rng = random.Random(5)
     for _ in range(30):
