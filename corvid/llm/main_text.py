@@ -1,8 +1,8 @@
 """Main text of web pages by minimum-cut labelling of their text blocks.
 
 A page is cut into blocks at block-level markup. What speaks for a block being article text or
-boilerplate becomes its capacity to one of two terminals; blocks that are neighbours in the page,
-and more so under one parent, are tied by smoothness edges. The minimum cut between the terminals
+boilerplate becomes its capacity to one of two terminals. Smoothness edges tie each block to the next
+one in the page and, more so, to the next one under the same parent, whatever stands between them. The minimum cut between the terminals
 is the labelling with the least total cost, so short lines inside an article stay with it and a
 stray long line in a menu doesn't.
 """
@@ -60,7 +60,7 @@ list main outer page panel post posts section site slot story text title wrap wr
 STATES = frozenset("has have no not with without open opened closed enabled disabled".split())
 BUILDER = frozenset(["widget"])
 
-NEIGHBOURS, SIBLINGS = 0.6, 0.6
+NEIGHBOURS, SIBLINGS = 0.6, 1.2
 
 
 class Block:
@@ -264,26 +264,29 @@ def minimum_cut(leanings: list[float], ties: list[tuple[int, int, float]]) -> li
     """Label items so that the leanings overruled plus the ties cut cost least; true is the positive side.
 
     Maximum flow by shortest augmenting paths: from items with positive leaning left, over ties with
-    capacity left, to items with negative leaning left.
+    capacity left, to items with negative leaning left. Where no path is left, none comes up later: what was
+    reached is on the positive side and isn't searched again.
     """
     room: list[dict[int, float]] = [{} for _ in leanings]
     for a, b, weight in ties:
         room[a][b] = room[a].get(b, 0.0) + weight
         room[b][a] = room[b].get(a, 0.0) + weight
-    left = list(leanings)
+    left, kept = list(leanings), [False] * len(leanings)
     for source in range(len(left)):
-        while left[source] > 1e-9:
+        while left[source] > 1e-9 and not kept[source]:
             came, queue, end = {source: source}, deque([source]), -1
             while queue and end < 0:
                 a = queue.popleft()
                 for b, capacity in room[a].items():
-                    if capacity > 1e-9 and b not in came:
+                    if capacity > 1e-9 and b not in came and not kept[b]:
                         came[b] = a
                         if left[b] < -1e-9:
                             end = b
                             break
                         queue.append(b)
             if end < 0:
+                for a in came:
+                    kept[a] = True
                 break
             path = [end]
             while path[-1] != source:
@@ -295,23 +298,26 @@ def minimum_cut(leanings: list[float], ties: list[tuple[int, int, float]]) -> li
             for a, b in steps:
                 room[a][b] -= flow
                 room[b][a] += flow
-    kept = [x > 1e-9 for x in left]
-    queue = deque(i for i, x in enumerate(kept) if x)
-    while queue:
-        a = queue.popleft()
-        for b, capacity in room[a].items():
-            if capacity > 1e-9 and not kept[b]:
-                kept[b] = True
-                queue.append(b)
     return kept
 
 
+def smoothness(blocks: list[Block]) -> list[tuple[int, int, float]]:
+    """Ties between neighbours in the page and between neighbours under one parent."""
+    ties, last = [], {}
+    for i, block in enumerate(blocks):
+        sibling = last.get((block.parent, block.firm))
+        if sibling is not None:
+            ties.append((sibling, i, SIBLINGS))
+        if i and sibling != i - 1:
+            ties.append((i - 1, i, NEIGHBOURS))
+        last[block.parent, block.firm] = i
+    return ties
+
+
 def article_text(page: str | None) -> str:
     """The text of a page's article, one block a line."""
     blocks = page_blocks(page or "")
-    same = lambda a, b: a.parent == b.parent and a.firm == b.firm
-    ties = [(i, i + 1, NEIGHBOURS + SIBLINGS * same(a, b)) for i, (a, b) in enumerate(zip(blocks, blocks[1:]))]
-    kept = minimum_cut([leaning(b) for b in blocks], ties)
+    kept = minimum_cut([leaning(b) for b in blocks], smoothness(blocks))
     return "\n".join(b.text for b, keep in zip(blocks, kept) if keep)
 
 

@@ -255,6 +255,13 @@ def test_elements_without_a_closing_tag_do_not_cost_the_text_after_them(unread):
     assert main_text.article_text(page + "<script>let open = 1; <p>" + ARTICLE[3]) == "\n".join(ARTICLE[:3])
 
 
+@pytest.mark.parametrize("short", ["Short one.", "So"])
+def test_short_paragraph_between_adverts_stays_with_its_siblings(short):
+    advert = '<div class="ad">Buy this very good thing now, it is the best of all things.</div>'
+    page = f"<div><p>{ARTICLE[0]}</p>{advert}<p>{short}</p>{advert}<p>{ARTICLE[1]}</p></div>"
+    assert main_text.article_text(page) == "\n".join([ARTICLE[0], short, ARTICLE[1]])
+
+
 def test_minimum_cut_costs_no_more_than_any_labelling():
     rng = random.Random(5)
     for _ in range(30):
