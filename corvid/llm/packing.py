@@ -5,7 +5,9 @@ evenly over partitions of bounded size, and each partition packs its own by best
 Dual feasible functions give a lower bound on the sequences that a partition needs. Where the
 bound is met, sequences that are full but for a 64th stay; elsewhere, only those without any gap
 do. The pieces of the others are dealt anew over fewer partitions, so documents change places between
-partitions, and are packed again, until one partition holds all that is left.
+partitions, and are packed again, until one partition holds all that is left. If that takes more than
+``MAX_ROUNDS`` rounds, partitions then give up only their least filled sequences, as many as one partition
+can hold, and these are packed together last.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import os
 import re
 from array import array
 from functools import lru_cache, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -142,14 +145,21 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return sequence, offset, np.array(room, np.int64)
 
 
-def _packer(length: str, capacity: int, base: int, last: bool):
-    """The packing of one partition's pieces; ``settled`` marks those in sequences that are not given up."""
+def _packer(length: str, capacity: int, base: int, most: int | None):
+    """The packing of one partition's pieces; ``settled`` marks those in sequences that are not given up.
+
+    With ``most``, the least filled sequences are given up, with that many pieces at most.
+    """
     def pack(group: pa.Table) -> pa.Table:
         lengths = group[length].to_numpy()
         deal = base + group["_deal"][0].as_py()
         sequence, offset, room = best_fit_decreasing(lengths, capacity)
-        if last:
+        if most is not None:
+            emptiest = np.argsort(-room, kind="stable")
+            pieces = np.cumsum(np.bincount(sequence, minlength=len(room))[emptiest])
             settled = np.ones(len(room), bool)
+            settled[emptiest[pieces <= most]] = False
+            settled |= room == 0
         elif len(room) <= sequences_needed(lengths, capacity):
             settled = room <= capacity // 64
         else:
@@ -173,12 +183,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, length: str = "length",
     fields = left.schema.simpleString().removeprefix("struct<").removesuffix(">")
     schema = f"{fields},sequence_id:bigint,offset:bigint,settled:boolean"
     done, base = [], 0
-    for turn in range(MAX_ROUNDS):
+    for turn in count(1):
         tasks = max(1, -(-left.count() // pieces_per_task))
-        last = tasks == 1 or turn == MAX_ROUNDS - 1
+        last = tasks == 1
+        most = 0 if last else pieces_per_task // tasks if turn >= MAX_ROUNDS else None
 
         dealt = left.withColumn("_deal", F.pmod(F.monotonically_increasing_id(), F.lit(tasks)))
-        packed = dealt.groupBy("_deal").applyInArrow(_packer(length, capacity, base, last), schema).checkpoint()
+        packed = dealt.groupBy("_deal").applyInArrow(_packer(length, capacity, base, most), schema).checkpoint()
         done.append(packed.where("settled").drop("settled"))
         if last:
             break

@@ -86,6 +86,14 @@ def test_pieces_hold_the_tokenizers_ids_and_sequences_have_no_gaps(spark):
     assert packing.pack_pieces(pieces.drop("ids").limit(0), 500).count() == 0
 
 
+def test_lengths_that_fill_no_sequence_are_packed_together_in_the_end(spark):
+    lengths = 2 * np.random.default_rng(0).integers(51, 150, 1500)
+    pieces = spark.createDataFrame([(i, int(n)) for i, n in enumerate(lengths)], "doc_id bigint, length bigint")
+    packed = packing.pack_pieces(pieces, 501, pieces_per_task=100).toPandas()
+    assert sorted(packed.doc_id) == list(range(1500)) and packed.groupby("sequence_id").length.sum().max() <= 501
+    assert packed.sequence_id.nunique() <= len(packing.best_fit_decreasing(lengths, 501)[2]) + 7
+
+
 def test_no_packing_needs_fewer_sequences_than_the_bound():
     rng = np.random.default_rng(0)
     for top in (20, 60, 100):
