@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ROWS_AT_ONCE = 256
+LONGEST_KEY = 200
 
 
 def per_value(column: str | Column, fields: dict[str, tuple[str, pa.DataType]],
@@ -35,14 +36,16 @@ def per_value(column: str | Column, fields: dict[str, tuple[str, pa.DataType]],
 
 
 class Memo(dict):
-    """A bounded cache: ``memo[key]`` computes a missing value; a full cache starts over."""
+    """A bounded cache: ``memo[key]`` computes a missing value; a full cache starts over, values of long keys aren't kept."""
 
     def __init__(self, compute: Callable, limit: int = 300_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 
     def __missing__(self, key):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[key] = self.compute(key)
+        value = self.compute(key)
+        if len(key) <= LONGEST_KEY:
+            if len(self) >= self.limit:
+                self.clear()
+            self[key] = value
         return value
