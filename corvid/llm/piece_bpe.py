@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm.batches import Memo, per_value
+from corvid.llm.batches import Memo, number_lists, per_value
 from corvid.sources.tables import scan_table
 
 SPACE = "▁"
@@ -91,7 +91,7 @@ def _loaded(model: bytes) -> tuple[sentencepiece.SentencePieceProcessor, PieceVo
     """Library, vocabulary and known parts, kept for all tasks of a Python worker."""
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     vocabulary = PieceVocabulary(library)
-    return library, vocabulary, Memo(vocabulary.merge, 400_000)
+    return library, vocabulary, Memo(vocabulary.merge)
 
 
 def encoded(text: str | Column, model: bytes) -> Column:
@@ -117,12 +117,11 @@ def decoded(ids: str | Column, model: bytes) -> Column:
     def start():
         library, vocabulary, _ = _loaded(model)
 
-        def texts(rows: list[list[int] | None]) -> list[dict]:
-            rows = [row or [] for row in rows]
+        def texts(rows: list[list[int]]) -> list[dict]:
             return [{"text": text, "as_library": text == theirs}
                     for text, theirs in zip(map(vocabulary.decode, rows), library.decode(rows, num_threads=1))]
         return texts
-    return per_value(ids, {"text": ("string", pa.string()), "as_library": ("boolean", pa.bool_())}, start)
+    return per_value(ids, {"text": ("string", pa.string()), "as_library": ("boolean", pa.bool_())}, start, number_lists)
 
 
 def run_piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
