@@ -111,7 +111,7 @@ def language(text: str | Column, model: LanguageModel) -> Column:
             out = []
             for text in texts:
                 words = letters((text or "").lower())
-                if not words or not model.languages:
+                if not model.languages or not any(map(str.isalpha, text or "")):
                     out.append({"lang": UNKNOWN, "score": 0.0})
                     continue
                 total = np.zeros(len(model.languages))

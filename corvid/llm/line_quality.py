@@ -7,6 +7,8 @@ that share into the probability of good quality.
 
 from __future__ import annotations
 
+from zlib import crc32
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +21,9 @@ from corvid.llm.sampling import labelled_texts
 from corvid.sources.tables import scan_table
 
 DOCS_PER_LABEL = 1_000
-CHARS_PER_DOC = 20_000
+LINES_PER_DOC = 400
+#: Nine of a line itself and nine of its neighbours.
+FEATURES = 18
 STOPS = frozenset(STOP_WORDS)
 CAPITALS = bytes(range(65, 91))
 DIGITS = b"0123456789"
@@ -41,11 +45,16 @@ def line_features(text: str) -> tuple[np.ndarray, np.ndarray]:
                      share(CAPITALS), share(DIGITS), share(SYMBOLS), share(LOUD), float(line in seen)))
         sizes.append(len(line))
         seen.add(line)
-    own = np.array(rows or [(0.0,) * 9])
+    own = np.array(rows or [(0.0,) * (FEATURES // 2)])
     near = (np.vstack([own[:1], own[:-1]]) + np.vstack([own[1:], own[-1:]])) / 2
     return np.hstack([own, near]), np.array(sizes or [1], float)
 
 
+def _window(rows: np.ndarray, size: int, text: str) -> np.ndarray:
+    start = crc32(text.encode("utf-8", "replace")) % max(1, len(rows) - size + 1)
+    return rows[start:start + size]
+
+
 def _bad_shares(model: ChainModel, texts: list[str | None]) -> np.ndarray:
     parts = [line_features(text or "") for text in texts]
     lengths = np.array([len(x) for x, _ in parts])
@@ -73,30 +82,35 @@ class LineQuality:
 
 
 def fit_line_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", text: str = "text", key: str = "doc_id",
-                     docs_per_label: int = DOCS_PER_LABEL, chars: int = CHARS_PER_DOC) -> LineQuality:
+                     docs_per_label: int = DOCS_PER_LABEL, lines: int = LINES_PER_DOC) -> LineQuality:
     """Learn from about ``docs_per_label`` documents of each label (1 good, 0 bad), picked by a hash of ``key``.
 
-    Only texts of up to ``chars`` characters are learned from. Lines start with their document's label;
+    Of a text with more than ``lines`` lines, so many in a row are learned from, from a place that depends on the
+    text. Texts stay on Spark; only numbers come to the driver. Lines start with their document's label;
     after a first fit, lines of bad documents that look good are relabelled, except each document's worst.
     If only one label occurs, every text gets it as its score (0.5 if there is none).
     """
-    sample = labelled_texts(docs, labels, label, text, key, docs_per_label)
-    rows = sample.where(F.length("text") <= chars).select(F.col("label").alias("y"), F.col("text").alias("t")).collect()
+    sample = labelled_texts(docs, labels, label, text, key, docs_per_label).persist()
+    numbers = lambda of: sample.select(F.col("label").alias("y"), per_value("text", {"x": ("binary", pa.binary())}, lambda: of)["x"].alias("x")).collect()
+    rows = numbers(lambda texts: [{"x": _window(line_features(t)[0], lines, t).tobytes()} for t in texts])
     good = np.array([r.y for r in rows], float)
     if len(set(good)) < 2:
+        sample.unpersist()
         return LineQuality(None, np.array([good[0] if len(good) else 0.5]))
-    parts = [line_features(r.t)[0] for r in rows]
+    parts = [np.frombuffer(r.x).reshape(-1, FEATURES) for r in rows]
     lengths, x = np.array([len(p) for p in parts]), np.vstack(parts)
     inherited = np.repeat(1 - good, lengths)
     first = fit_chain(x, inherited, lengths)
     alone = sigmoid(first.fields(x))
     worst = np.maximum.reduceat(alone, np.cumsum(lengths) - lengths)
     chain = fit_chain(x, inherited * ((alone > 0.5) | (alone >= np.repeat(worst, lengths))), lengths)
-    return LineQuality(chain, fit_logistic(_spread(_bad_shares(chain, [r.t for r in rows])), good))
+    shares = numbers(lambda texts: [{"x": share.tobytes()} for share in _bad_shares(chain, texts)])
+    sample.unpersist()
+    return LineQuality(chain, fit_logistic(_spread(np.array([np.frombuffer(r.x)[0] for r in shares])), np.array([r.y for r in shares], float)))
 
 
 def line_quality(text: str | Column, model: LineQuality) -> Column:
-    """The probability (0 to 1) that a text is of good quality; null counts as empty."""
+    """The probability (0 to 1) that a text is of good quality; null counts as empty, equal texts score alike."""
     def start():
         return lambda texts: [{"score": float(s)} for s in model.score(texts)]
     return per_value(text, {"score": ("double", pa.float64())}, start)["score"]

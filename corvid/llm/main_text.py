@@ -2,9 +2,9 @@
 
 A page is cut into blocks at block-level markup. What speaks for a block being article text or
 boilerplate becomes its capacity to one of two terminals. Smoothness edges tie each block to the next
-one in the page and, more so, to the next one under the same parent, whatever stands between them. The minimum cut between the terminals
-is the labelling with the least total cost, so short lines inside an article stay with it and a
-stray long line in a menu doesn't.
+one in the page and, more so, to the next one under the same parent, whatever stands between them. The
+minimum cut between the terminals is the labelling with the least total cost, so short lines inside an
+article stay with it and a stray long line in a menu doesn't.
 """
 
 from __future__ import annotations
@@ -47,7 +47,8 @@ CELLS |= dict.fromkeys(("thead", "tbody", "tfoot"), ("td", "th", "tr", "thead",
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE = frozenset("article main".split())
 #: Elements and class names around an article may mean nothing for it (a form or header that wraps the page) ...
-LOOSE = frozenset("form header masthead banner top login signup search".split())
+TOPS = frozenset("header masthead banner top".split())
+LOOSE = frozenset("form login signup search".split()) | TOPS
 #: ... while articles inside these are teasers, comments or notices.
 FIRM = frozenset("""nav menu menubar navbar navigation breadcrumb breadcrumbs footer aside sidebar complementary contentinfo dialog
 ad ads adslot advert advertisement advertising sponsor sponsored promo promotion cookie cookies consent gdpr notice alert popup modal
@@ -55,7 +56,8 @@ overlay newsletter subscribe subscription comment comments disqus reply replies
 widget toolbar pagination pager copyright disclaimer""".split())
 #: A name made of such words and these is a sure sign (comment-list); with other words it is a weak one ...
 PLAIN = frozenset("""area article bar block body box button buttons card container content div entry footer group inner item items link links
-list main outer page panel post posts section site slot story text title wrap wrapper""".split()) | LOOSE
+list main outer page panel post posts section site slot story text title wrap wrapper
+user users reader readers visitor visitors member members guest guests latest recent""".split()) | LOOSE
 #: ... and with these it tells what else the page has (has-sidebar, comments-open). Page builders call any element a widget.
 STATES = frozenset("has have no not with without open opened closed enabled disabled".split())
 BUILDER = frozenset(["widget"])
@@ -111,7 +113,7 @@ def settle_marks(blocks: list[Block]) -> None:
 
     Elements of one name wrap the page if they hold most of its text, and of that in articles; text under
     a sure sign aside. Their name counts only if it is a sure sign itself and no article or main element
-    stands between it and the text.
+    stands between it and the text. Headings may stand in the header of an article, but not in a form.
     """
     held, articles = Counter(), Counter()
     for block in blocks:
@@ -122,8 +124,10 @@ def settle_marks(blocks: list[Block]) -> None:
             articles[m] += len(block.text) * block.article
     wide = {m for m in held if 2 * held[m] > held[None] and 5 * articles[m] >= 4 * articles[None]}
     for block in blocks:
-        kinds = {m[0] for m in block.marks if m[0] == "firm" or m not in wide}
-        kinds.update(m[0] for m in block.around if m[0] != "loose" and m not in wide)
+        marks = {m for m in block.marks if m[0] == "firm" or m not in wide} | {m for m in block.around if m[0] != "loose" and m not in wide}
+        if block.tag in HEADINGS:
+            marks = {(kind, name) for kind, name in marks if kind != "loose" or TOPS.isdisjoint(name.split("-"))}
+        kinds = {kind for kind, _ in marks}
         block.firm, block.loose, block.weak = "firm" in kinds, "loose" in kinds, "weak" in kinds
 
 
@@ -242,10 +246,13 @@ def page_blocks(page: str) -> list[Block]:
     return blocks
 
 
-def leaning(block: Block) -> float:
-    """How much speaks for article text (positive) or boilerplate (negative)."""
+def leaning(block: Block, elsewhere: bool) -> float:
+    """How much speaks for article text (positive) or boilerplate (negative).
+
+    Where no article element is to be found ``elsewhere`` in the page, short texts may be all there is.
+    """
     words = block.text.count(" ") + 1
-    score = min(words, 40) / 12 - 1.2 - 4 * block.linked
+    score = min(words, 40) / 12 - 4 * block.linked - (1.2 if elsewhere else 0.0)
     score += 0.5 if block.text[-1] in ".!?:;\"'”»…" else 0.0
     if block.tag in HEADINGS:
         score += 2.0 if block.tag == "h1" else 1.0
@@ -253,7 +260,7 @@ def leaning(block: Block) -> float:
         score += 4.0
     if block.firm:
         score -= 12.0
-    elif block.loose and block.tag not in HEADINGS:
+    elif block.loose:
         score -= 8.0
     elif block.weak:
         score -= 5.0
@@ -317,7 +324,8 @@ def smoothness(blocks: list[Block]) -> list[tuple[int, int, float]]:
 def article_text(page: str | None) -> str:
     """The text of a page's article, one block a line."""
     blocks = page_blocks(page or "")
-    kept = minimum_cut([leaning(b) for b in blocks], smoothness(blocks))
+    elsewhere = any(b.article for b in blocks)
+    kept = minimum_cut([leaning(b, elsewhere) for b in blocks], smoothness(blocks))
     return "\n".join(b.text for b, keep in zip(blocks, kept) if keep)
 
 

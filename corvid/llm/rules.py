@@ -45,7 +45,16 @@ RULES = [
 ]
 
 
-def _repeated_words(windows: str, order: str) -> Column:
+def _computed_once(rows: DataFrame, keep: list[str], **columns: Column) -> DataFrame:
+    """The columns ``keep`` of ``rows`` and new ``columns``, as the one row of an inlined array.
+
+    The optimizer copies plain expressions into the filters and lambda functions that use them, where they would
+    run again for every element; it doesn't copy what a generator returns.
+    """
+    return rows.select(*keep, F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
+
+
+def _repeated_words(order: str) -> Column:
     """Words covered by windows that occur more than once.
 
     ``order`` holds (hash, place) of all windows, sorted, so repeats are neighbours; each repeated place
@@ -69,19 +78,21 @@ def text_statistics(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     bare = F.btrim(whole, F.lit(SPACE_CHARS))
     words = F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, SPACE + "+"))
     lines = F.filter(F.split(whole, "\n"), lambda line: F.btrim(line, F.lit(SPACE_CHARS)) != "")
-    split = docs.select(F.col(key), words.alias("_words"), lines.alias("_lines"), F.regexp_count(whole, F.lit(SYMBOLS)).cast("long").alias("n_symbols"))
+    split = _computed_once(docs.select(F.col(key), F.col(text)), [key], _words=words, _lines=lines,
+                           n_symbols=F.regexp_count(whole, F.lit(SYMBOLS)).cast("long"))
     window = F.transform(F.slice("_words", F.lit(1), F.greatest(F.size("_words") - 2, F.lit(0))),
                          lambda x, i: F.struct(F.xxhash64(x, F.get("_words", i + 1), F.get("_words", i + 2)).alias("hash"), i.alias("place")))
-    ordered = split.withColumn("_windows", window)
-    hashes = F.col("_windows")["hash"]
-    ordered = ordered.withColumn("_order", F.when(F.size(F.array_distinct(hashes)) < F.size("_windows"), F.sort_array("_windows")))
-    return ordered.select(
-        key, F.size("_words").cast("long").alias("n_words"),
-        F.char_length(F.array_join("_words", "")).cast("long").alias("word_chars"), "n_symbols",
-        F.size("_lines").cast("long").alias("n_lines"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        _repeated_words("_windows", "_order").alias("n_repeat_words"),
-        F.size(F.filter("_words", lambda w: w.isin(STOP_WORDS))).cast("long").alias("n_stop_words"))
+    seen = [key, "_words", "_lines", "n_symbols"]
+    windows = _computed_once(split, seen, _windows=window)
+    repeats = F.size(F.array_distinct(F.col("_windows")["hash"])) < F.size("_windows")
+    ordered = _computed_once(windows, seen, _order=F.when(repeats, F.sort_array("_windows")))
+    return _computed_once(
+        ordered, [key], n_words=F.size("_words").cast("long"),
+        word_chars=F.char_length(F.array_join("_words", "")).cast("long"), n_symbols=F.col("n_symbols"),
+        n_lines=F.size("_lines").cast("long"),
+        n_dup_lines=(F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
+        n_repeat_words=_repeated_words("_order"),
+        n_stop_words=F.size(F.filter("_words", lambda w: w.isin(STOP_WORDS))).cast("long"))
 
 
 def passes(rules: list[Rule]) -> Column:

@@ -84,6 +84,17 @@ class ToxicityModel:
     def word(self, word: str) -> float:
         return max((self.evidence.get(stem, 0.0) for stem in _stems(word)), default=0.0)
 
+    def strongest(self, text: str, words: int) -> list[float]:
+        """Evidence of the words of a text; of a text with more than ``words`` words, those around its strongest."""
+        evidence = list(map(self.word, word_pattern.findall(text)))
+        middle = evidence.index(max(evidence)) if evidence else 0
+        start = max(0, min(middle - words // 2, len(evidence) - words))
+        return evidence[start:start + words]
+
+    def features(self, text: str) -> list[float]:
+        evidence = list(map(self.word, word_pattern.findall(text)))
+        return self.document(self.marginal_odds(evidence), len(evidence))
+
     def marginal_odds(self, evidence: list[float]) -> dict[int, float]:
         """Log-odds of the words that have evidence or stand beside such a word.
 
@@ -121,13 +132,19 @@ def _pass_on(odds: float, coupling: float) -> float:
     return soft(odds + coupling) - soft(odds)
 
 
+def _numbers(text: str, of) -> Column:
+    """The numbers that the function ``of`` gives for a text."""
+    return per_value(text, {"x": ("array<double>", pa.list_(pa.float64()))}, lambda: lambda texts: [{"x": of(t)} for t in texts])["x"]
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", text: str = "text", key: str = "doc_id",
                  docs_per_label: int = DOCS_PER_LABEL) -> ToxicityModel:
     """Learn from about ``docs_per_label`` documents of each label (1 toxic, 0 clean), picked by a hash of ``key``.
 
-    Equal texts count once. Labelled words for the chain come from documents of up to ``CHAIN_WORDS`` words:
-    all words of clean ones are clean; in toxic ones, those with over half of the document's strongest
-    evidence are toxic. If only one label occurs, every text gets it as its score (0 if there is none).
+    Equal texts count once. The chain learns from the words of some documents, in long ones from ``CHAIN_WORDS``
+    around the strongest evidence: all words of clean documents are clean; in toxic ones, those with over half
+    of the strongest evidence are toxic. Texts stay on Spark; only numbers come to the driver. If only one label
+    occurs, every text gets it as its score (0 if there is none); if no labelled text has a word, the share of toxic ones.
     """
     sample = labelled_texts(docs, labels, label, text, key, docs_per_label).dropDuplicates(["label", "text"]).persist()
     found = [r.label for r in sample.select("label").distinct().collect()]
@@ -135,21 +152,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", text:
         sample.unpersist()
         return ToxicityModel({}, constant=float(sum(found)))
     model = ToxicityModel(fit_evidence(sample))
-    rows = sample_per_label(sample, "label", "key", CHAIN_DOCS_PER_LABEL, salt=1).select("label", "text").collect()
+    rows = sample_per_label(sample, "label", "key", CHAIN_DOCS_PER_LABEL, salt=1)
+    numbers = lambda of: [(r.y, np.array(r.x)) for r in rows.select(F.col("label").alias("y"), _numbers("text", of).alias("x")).collect()]
+    windows = [(y, e) for y, e in numbers(lambda text: model.strongest(text, CHAIN_WORDS)) if len(e)]
+    if not windows:
+        model.constant = sample.agg(F.avg("label")).first()[0]
+        sample.unpersist()
+        return model
+    features = np.vstack([np.column_stack([e, np.append(0, e[:-1]), np.append(e[1:], 0)]) for _, e in windows])
+    toxic = np.concatenate([(y * (e > max(0.5, e.max() / 2))).astype(float) for y, e in windows])
+    model.chain = fit_chain(features, toxic, np.array([len(e) for _, e in windows]), steps=100)
+    scored = numbers(model.features)
     sample.unpersist()
-    texts = [(r.label, [model.word(w) for w in word_pattern.findall(r.text)]) for r in rows]
-    short = [(y, np.array(e)) for y, e in texts if 0 < len(e) <= CHAIN_WORDS]
-    features = np.vstack([np.column_stack([e, np.append(0, e[:-1]), np.append(e[1:], 0)]) for _, e in short])
-    labels = np.concatenate([(y * (e > max(0.5, e.max() / 2))).astype(float) for y, e in short])
-    model.chain = fit_chain(features, labels, np.array([len(e) for _, e in short]), steps=100)
-    model.curve = fit_logistic(np.array([model.document(model.marginal_odds(e), len(e)) for _, e in texts]), np.array([y for y, _ in texts], float))
+    model.curve = fit_logistic(np.array([x for _, x in scored]), np.array([y for y, _ in scored], float))
     return model
 
 
 def toxicity(text: str | Column, model: ToxicityModel) -> Column:
     """A struct of ``score`` (0 to 1) and ``spans``, the character ranges [start, end) of toxic words.
 
-    A null or empty text scores as one without any toxic word.
+    A null or empty text scores as one without any toxic word; equal texts score alike.
     """
     def start():
         evidence = Memo(model.word)

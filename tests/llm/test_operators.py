@@ -130,6 +130,21 @@ def test_text_statistics(spark):
     assert [tuple(r) for r in empty] == [(0,) * 7]
 
 
+def test_filters_on_the_verdict_run_over_long_texts(spark):
+    text = " ".join(random.Random(3).choices("the cat of a dog house and tree".split(), k=5_000))
+    verdict = rules.text_statistics(documents(spark, [text, prose(1, 300) + " the" * 40, None] * 4)).select("*", rules.passes(rules.RULES).alias("kept"))
+    assert {r.doc_id % 3: (r.n_words, r.n_repeat_words > 4_000) for r in verdict.where("NOT kept AND n_repeat_words > 3").collect()} == {0: (5_000, True)}
+    assert {r.doc_id % 3 for r in verdict.where("kept").collect()} == {1}
+
+
+def test_repeated_words_equal_a_plain_count(spark):
+    texts = [" ".join(random.Random(i).choices("abcd", k=i)) for i in range(60)]
+    for r in rules.text_statistics(documents(spark, texts)).collect():
+        words = texts[r.doc_id].split()
+        windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+        assert r.n_repeat_words == len({i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)})
+
+
 def test_rules_use_no_python_and_no_shuffle(spark):
     stats = rules.text_statistics(spark.createDataFrame([(1, "x")], "doc_id bigint, text string").repartition(1))
     plan = stats.where(rules.passes(rules.RULES))._jdf.queryExecution().executedPlan().toString()
@@ -156,6 +171,8 @@ def test_language_by_words_and_by_letters(spark):
     found = [r.found for r in docs.select("doc_id", language.language("text", model).alias("found")).orderBy("doc_id").collect()]
     assert [f.lang for f in found] == ["en"] * 5 + ["fr"] * 5 + ["und", "und", "en", "fr"]
     assert all(0 <= f.score <= 1 for f in found)
+    signs = documents(spark, ["½", "12 ²", "Ⅷ ①", "", "_"]).select(language.language("text", model)["lang"].alias("l"))
+    assert {r.l for r in signs.collect()} == {"und"}
     nothing = language.fit_languages(docs.limit(0))
     assert docs.select(language.language("text", nothing)["lang"].alias("l")).distinct().collect()[0].l == "und"
 
@@ -185,6 +202,35 @@ def test_toxicity_learns_stems_and_marks_them(spark):
     assert toxicity.fit_toxicity(docs, labels.limit(0)).score({}, 0) == 0.0
 
 
+def test_classifiers_learn_from_long_and_empty_texts(spark):
+    # "grobble" stands for an insult; it is made up for the test.
+    long = [prose(i, 700) + (" grobble " if i % 2 else " ") + prose(i + 50, 700) for i in range(40)]
+    lines = [("\n".join(prose(i * 99 + j, 8) + "." for j in range(600)) if i % 2 else "### $$$ $$$ %%%\n" * 600) for i in range(40)]
+    labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(40)], "doc_id bigint, toxic int, quality int")
+    scores = lambda texts, column: [r.s for r in documents(spark, texts).select("doc_id", column.alias("s")).orderBy("doc_id").collect()]
+    found = scores(long, toxicity.toxicity("text", toxicity.fit_toxicity(documents(spark, long), labels))["score"])
+    assert max(found[::2]) < 0.3 < min(found[1::2])
+    found = scores(lines, line_quality.line_quality("text", line_quality.fit_line_quality(documents(spark, lines), labels)))
+    assert max(found[::2]) < 0.5 < min(found[1::2])
+    empty = documents(spark, [" "] * 20 + ["!"] * 20)
+    assert toxicity.fit_toxicity(empty, labels).score({}, 0) == 0.5
+    assert 0 <= line_quality.fit_line_quality(empty, labels).score([None])[0] <= 1
+
+
+def test_marginals_equal_enumeration_of_all_labellings():
+    from itertools import product
+
+    from corvid.llm.chain import ChainModel
+    rng = np.random.default_rng(2)
+    model, x = ChainModel(np.array([0.7, -0.4, 0.2]), 1.3), rng.standard_normal((9, 2))
+    fields, want = model.fields(x), []
+    for part in (slice(0, 1), slice(1, 9)):
+        labellings = np.array(list(product((0, 1), repeat=len(fields[part]))))
+        weight = np.exp(labellings @ fields[part] + 1.3 * (labellings[:, 1:] * labellings[:, :-1]).sum(axis=1))
+        want += (weight @ labellings / weight.sum()).tolist()
+    assert model.marginals(x, np.array([1, 8])) == pytest.approx(want)
+
+
 def test_messages_over_gaps_equal_the_whole_chain():
     from corvid.llm.chain import ChainModel
     model = toxicity.ToxicityModel({})
@@ -270,6 +316,16 @@ def test_short_paragraph_between_adverts_stays_with_its_siblings(short):
     assert main_text.article_text(page) == "\n".join([ARTICLE[0], short, ARTICLE[1]])
 
 
+@pytest.mark.parametrize("page, want", [
+    ("<div><p>{0}</p><ul><li>Two eggs<li>Milk<li>One onion</ul><p>{1}</p></div>", "{0}\nTwo eggs\nMilk\nOne onion\n{1}"),
+    ("<div><p>Rain today.</p></div>", "Rain today."),
+    ("<article><header><h1>Rain</h1></header><p>{0}</p><form><h3>Join our mailing list</h3></form><p>{1}</p></article>", "Rain\n{0}\n{1}"),
+    ('<article><p>{0}</p><section id="user-comments"><p>I read this whole text and liked it.</p></section></article>', "{0}"),
+])
+def test_short_lines_stay_while_forms_and_comments_go(page, want):
+    assert main_text.article_text(page.format(*ARTICLE)) == want.format(*ARTICLE)
+
+
 def test_minimum_cut_costs_no_more_than_any_labelling():
     rng = random.Random(5)
     for _ in range(30):
