@@ -66,3 +66,15 @@ def rank_within_groups(df: DataFrame, keys: list[str], order: list[Column], rank
     """
     ranked = cumulative_within_groups(df, keys, order, {rank_col: F.lit(1)}, partitions)
     return ranked.withColumn(rank_col, F.col(rank_col).cast("int"))
+
+
+def head_and_tail(df: DataFrame, order: list[str], n: int) -> DataFrame:
+    """The first and the last ``n`` rows in ascending ``order``: ``part`` (head or tail), ``position`` within it, and all columns.
+
+    Every task passes on at most ``n`` rows of each part. ``order`` must make rows unique for the choice to be deterministic.
+    """
+    down = [F.desc(c) for c in order]
+    place = F.row_number().over(Window.partitionBy("part").orderBy(*order))
+    ends = (df.orderBy(*order).limit(n).select(F.lit("head").alias("part"), "*")
+            .unionByName(df.orderBy(*down).limit(n).select(F.lit("tail").alias("part"), "*")))
+    return ends.select("part", place.alias("position"), *df.columns)

@@ -13,6 +13,10 @@ CASES = [
     ("checkin_visit_counts", C.run_checkin_visit_counts, C.CHECKIN_VISIT_COUNTS_SQL, ["user", "location", "visits"]),
     ("checkin_location_report", C.run_checkin_location_report, C.CHECKIN_LOCATION_REPORT_SQL,
      ["location", "rank", "user", "probability", "line"]),
+    ("checkin_hourly_profile", C.run_checkin_hourly_profile, C.CHECKIN_HOURLY_PROFILE_SQL, ["location", "hour", "visits"]),
+    ("location_transitions", C.run_location_transitions, C.LOCATION_TRANSITIONS_SQL,
+     ["from_location", "to_location", "moves", "probability"]),
+    ("head_tail", C.run_head_tail, C.HEAD_TAIL_SQL, ["part", "position", "line_id", "line", "loaded_at"]),
 ]
 
 
@@ -111,3 +115,45 @@ def test_report_from_text_files_counts_equal_lines(spark, tmp_path):
     table = C.run_location_report(spark, str(tmp_path / "visits.txt"), str(tmp_path / "out"), text=True)
     found = {(r.location, r["rank"], r.user): r.probability for r in table.collect()}
     assert found == {("mill", 1, "ann"): pytest.approx(1 / 3), ("pier", 1, "bob"): 1.0, ("pier", 2, "ann"): pytest.approx(2 / 3)}
+
+
+def test_times_inside_lines(spark):
+    lines = ["u_1,l4,2020-05-01T07:59:59", "u1;l2;31/12/2019 18:40", "u1,l2", "u1,l2,1577836805 ", "u1,l2,2020-02-30T07:00:00",
+             "u1,l2,30/02/2020 07:00", "u1,l2,2020-05-01T24:00:00", "u1,l2, 2020-05-01T07:59:59\r,x", "u1,l2,157783680", "u1,l2,2020-05-01 07:59:59"]
+    rows = _lines(spark, lines).select("line_id", F.date_format(C.checkin_time("line"), "yyyy-MM-dd HH:mm:ss").alias("t")).collect()
+    assert {r.line_id: r.t for r in rows if r.t} == {0: "2020-05-01 07:59:59", 1: "2019-12-31 18:40:00", 3: "2020-01-01 00:00:05", 7: "2020-05-01 07:59:59"}
+
+
+@pytest.mark.parametrize("partitions", [1, 5, 40])
+def test_moves_of_a_user_with_half_of_all_visits(spark, partitions):
+    import random
+    from collections import Counter
+    rng = random.Random(partitions)
+    visits = [(i, "hot" if i % 2 else f"u{rng.randrange(40)}", f"l{rng.randrange(4)}", rng.randrange(300)) for i in range(2_000)]
+    timed = spark.createDataFrame(visits, "line_id long, user string, location string, time int").repartition(6)
+    moves, last = Counter(), {}
+    for _, line_id, user, place in sorted((t, i, u, p) for i, u, p, t in visits):
+        if user in last:
+            moves[last[user], place] += 1
+        last[user] = place
+    left = Counter()
+    for (start, _), n in moves.items():
+        left[start] += n
+    found = {(r.from_location, r.to_location): (r.moves, r.probability) for r in C.location_transitions(timed, partitions).collect()}
+    assert found == {pair: (n, pytest.approx(n / left[pair[0]])) for pair, n in moves.items()}
+
+
+def test_visits_of_a_hot_user_lie_in_many_slices(spark):
+    from corvid.operators.ordered import last_known
+    rows = spark.range(20_000).select("id", F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")).alias("user"))
+    found = last_known(rows, ["user"], ["id"], {"before": "id"}, this_row=False, partitions=12).withColumn("task", F.spark_partition_id())
+    sizes = [r["count"] for r in found.groupBy("task").count().collect()]
+    assert len(sizes) == 12 and max(sizes) < 4_000
+    assert found.where("user = 0 AND before IS NULL").count() == 1
+
+
+def test_head_and_tail_of_a_short_table(spark):
+    from corvid.operators.ranking import head_and_tail
+    found = head_and_tail(spark.range(3).repartition(3), ["id"], 2).collect()
+    assert sorted(tuple(r) for r in found) == [("head", 1, 0), ("head", 2, 1), ("tail", 1, 1), ("tail", 2, 2)]
+    assert head_and_tail(spark.range(1), ["id"], 2).count() == 2 and head_and_tail(spark.range(0), ["id"], 2).count() == 0
