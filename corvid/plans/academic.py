@@ -11,12 +11,14 @@ report, several matches fail the job, as the reports require.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.operators.ranking import rank_within_groups
 from corvid.operators.relational import checked_broadcast, single_value
-from corvid.session import scratch_path
+from corvid.session import checkpoint_dir, scratch_path
 from corvid.sources.tables import define_view, scan_table
 
 # Default report parameters. Unit names come from the fixed unit catalogue.
@@ -270,6 +272,43 @@ def dependent_subjects_all(subjects: DataFrame) -> DataFrame:
             .unionByName(by_text).distinct())
 
 
+def subject_dependency_chain(links: DataFrame) -> DataFrame:
+    """``(code, reached_code, steps)``: every code reached over one or more ``(code, dependent_code)`` links, by the shortest way.
+
+    Each round goes one link further from the pairs that the round before found for the first time, so circles end
+    and there is no limit on steps. Every pair is joined with the links once.
+    """
+    checkpoint_dir(links.sparkSession)
+    links = links.select(F.col("code").alias("via"), F.col("dependent_code").alias("next")).distinct().checkpoint()
+    found = links.select(F.col("via").alias("code"), F.col("next").alias("reached_code"), F.lit(1).alias("steps"))
+    rounds, known = [found], found.select("code", "reached_code")
+    while not rounds[-1].isEmpty():
+        further = (rounds[-1].join(links, F.col("reached_code") == F.col("via")).select("code", F.col("next").alias("reached_code")).distinct()
+                   .join(known, ["code", "reached_code"], "left_anti").checkpoint())
+        rounds.append(further.select("*", F.lit(len(rounds) + 1).alias("steps")))
+        known = known.unionByName(further)
+    return reduce(DataFrame.unionByName, rounds)
+
+
+def unit_handbook(affiliations: DataFrame, orgunits: DataFrame, subjects: DataFrame) -> DataFrame:
+    """``(orgunit, section, entry, position, line)``: each unit's staff with their positions, and its subjects with their dependants.
+
+    ``staff_history`` and ``dependent_subjects`` are called from SQL for every row; Spark turns the calls into joins.
+    Staff appear with their positions in all units, in each of their units.
+    """
+    register_table_functions(affiliations, orgunits, subjects)
+    spark = affiliations.sparkSession
+    units = orgunits.select(F.col("id").alias("orgunit"))
+    define_view(affiliations.select("orgunit", "staff").distinct().join(units, "orgunit", "left_semi"), "unit_staff")
+    define_view(subjects.select(F.col("offeredby").alias("orgunit"), "code").distinct().join(units, "orgunit", "left_semi"), "unit_subjects")
+    return spark.sql("""
+        SELECT orgunit, 'staff' AS section, CAST(staff AS STRING) AS entry, position, line
+        FROM unit_staff, LATERAL staff_history(staff)
+        UNION ALL
+        SELECT orgunit, 'subject', unit_subjects.code, row_number() OVER (PARTITION BY orgunit, unit_subjects.code ORDER BY d.code), d.code
+        FROM unit_subjects, LATERAL dependent_subjects(unit_subjects.code) AS d""")
+
+
 def register_table_functions(affiliations: DataFrame, orgunits: DataFrame, subjects: DataFrame) -> None:
     """Make ``staff_history(staff_id)`` and ``dependent_subjects(subject_code)`` callable in the session's SQL.
 
@@ -280,7 +319,7 @@ def register_table_functions(affiliations: DataFrame, orgunits: DataFrame, subje
     define_view(subjects, "subject_prerequisites")
     spark.sql("""
         CREATE OR REPLACE TEMPORARY FUNCTION staff_history(staff_id BIGINT)
-        RETURNS TABLE (position BIGINT, line STRING)
+        RETURNS TABLE (position INT, line STRING)
         RETURN SELECT row_number() OVER (PARTITION BY staff ORDER BY starting NULLS LAST, role_name, longname), line
                FROM staff_history_rows WHERE staff = staff_history.staff_id""")
     spark.sql("""
@@ -410,6 +449,14 @@ def run_academic_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return academic_load(spark, dict(zip(names, _t(spark, data_dir, *names))), scratch_path(spark, "academic"))
 
 
+def run_subject_dependency_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    return subject_dependency_chain(run_dependent_subjects_all(spark, data_dir))
+
+
+def run_unit_handbook(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unit_handbook(*_t(spark, data_dir, "affiliations", "orgunits", "subjects"))
+
+
 # --- DuckDB statements of the expected results, with the default parameters ---------------
 
 HEAVY_SUBJECTS_SQL = f"""
@@ -549,3 +596,12 @@ SELECT DISTINCT c.code, d.code AS dependent_code
 FROM (SELECT DISTINCT code FROM subjects) c JOIN subjects d
   ON substr(c.code, 1, 4) = substr(d.code, 1, 4) AND contains(d._prereq, c.code)
 """
+
+UNIT_HANDBOOK_SQL = f"""
+SELECT o.id AS orgunit, 'staff' AS section, h.staff::VARCHAR AS entry, h.position, h.line
+FROM orgunits o JOIN (SELECT DISTINCT orgunit, staff FROM affiliations) a ON a.orgunit = o.id JOIN ({STAFF_HISTORY_ALL_SQL}) h USING (staff)
+UNION ALL
+SELECT o.id, 'subject', c.code, (row_number() OVER (PARTITION BY o.id, c.code ORDER BY d.code))::INTEGER, d.code
+FROM orgunits o JOIN (SELECT DISTINCT offeredby, code FROM subjects) c ON c.offeredby = o.id
+JOIN subjects d ON substr(c.code, 1, 4) = substr(d.code, 1, 4) AND contains(d._prereq, c.code)
+"""

@@ -31,6 +31,7 @@ CASES = [
     ("dependent_subjects", A.run_dependent_subjects, A.DEPENDENT_SUBJECTS_SQL, ["code"]),
     ("dependent_subjects_all", A.run_dependent_subjects_all, A.DEPENDENT_SUBJECTS_ALL_SQL,
      ["code", "dependent_code"]),
+    ("unit_handbook", A.run_unit_handbook, A.UNIT_HANDBOOK_SQL, ["orgunit", "section", "entry", "position", "line"]),
 ]
 
 
@@ -135,3 +136,31 @@ def test_table_functions_equal_the_reports(spark, sf01):
     assert sorted(history.collect()) == sorted(A.run_staff_history(spark, sf01, 0).collect()) != []
     dependents = spark.sql(f"SELECT * FROM dependent_subjects('{A.DEFAULT_DEPENDENT_CODE}')")
     assert sorted(dependents.collect()) == sorted(A.run_dependent_subjects(spark, sf01).collect()) != []
+
+
+def shortest_chains(links: set) -> dict:
+    following, found = {}, {}
+    for a, b in links:
+        following.setdefault(a, set()).add(b)
+    for start in following:
+        edge, steps = {start}, 0
+        while edge:
+            steps += 1
+            edge = {n for c in edge for n in following.get(c, ())} - {b for a, b in found if a == start}
+            found |= {(start, n): steps for n in edge}
+    return found
+
+
+def test_chains_may_be_long_and_run_in_circles(spark):
+    links = {(f"a{i}", f"a{i + 1}") for i in range(12)} | {("a4", "a2"), ("a9", "a9"), ("b1", "b2"), ("b2", "b1"), ("a0", "a3")}
+    found = A.subject_dependency_chain(spark.createDataFrame([*links, ("b1", "b2")], "code string, dependent_code string"))
+    assert {(r.code, r.reached_code): r.steps for r in found.collect()} == shortest_chains(links)
+    assert A.subject_dependency_chain(spark.createDataFrame([], "code string, dependent_code string")).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_chains_of_all_subjects(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    links = {tuple(r) for r in A.run_dependent_subjects_all(spark, path).collect()}
+    found = A.run_subject_dependency_chain(spark, path).collect()
+    assert {(r.code, r.reached_code): r.steps for r in found} == shortest_chains(links) and len(found) == len({r[:2] for r in found}) > 0
