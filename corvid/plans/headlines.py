@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corvid.functions.text import distinct_tokens, format_decimal
-from corvid.operators.ranking import top_k_per_group
+from corvid.operators.ranking import rank_within_groups, top_k_per_group
 from corvid.operators.relational import checked_broadcast
-from corvid.session import scratch_path
+from corvid.session import checkpoint_dir, scratch_path
 from corvid.sources.tables import scan_table, table_path
 from corvid.sources.text import read_lines, write_lines
 
@@ -72,6 +72,45 @@ def top_terms(weights: DataFrame, k: int = 3) -> DataFrame:
     return top_k_per_group(weights, ["year"], order, k).select("year", "rank", "term", "weight")
 
 
+def year_similarity(weights: DataFrame) -> DataFrame:
+    """``(year_a, year_b, shared_terms, similarity)`` of each two years: the cosine of their vectors of term weights.
+
+    Only terms that both years have are multiplied. A term has at most one row per year, so its pairs are few, and they
+    are summed up before they move. Years with nothing in common are kept; a year whose weights are all 0 has no cosine.
+    """
+    checkpoint_dir(weights.sparkSession)
+    weights = weights.select("year", "term", "weight").checkpoint()
+    lengths = weights.groupBy("year").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
+    years = F.array_sort(F.collect_list(F.struct("year", "length")))
+    pairs = (lengths.agg(years.alias("years")).select("years", F.posexplode("years").alias("at", "a"))
+             .select("a", F.explode(F.slice("years", F.col("at") + 2, F.size("years"))).alias("b"))
+             .select(F.col("a.year").alias("year_a"), F.col("b.year").alias("year_b"), (F.col("a.length") * F.col("b.length")).alias("lengths")))
+    later = weights.select("term", F.col("year").alias("year_b"), F.col("weight").alias("weight_b"))
+    shared = (weights.withColumnRenamed("year", "year_a").join(later, "term").where("year_a < year_b").groupBy("year_a", "year_b")
+              .agg(F.count(F.lit(1)).alias("shared_terms"), F.sum(F.col("weight") * F.col("weight_b")).alias("product")))
+    cosine = F.least(F.coalesce("product", F.lit(0.0)) / F.col("lengths"), F.lit(1.0))
+    return pairs.join(shared, ["year_a", "year_b"], "left").select(
+        "year_a", "year_b", F.coalesce("shared_terms", F.lit(0)).alias("shared_terms"), F.when(F.col("lengths") > 0, cosine).alias("similarity"))
+
+
+def term_trend(weights: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``(rank, term, year, weight_before, weight, rise)``: terms by their steepest rise in weight from one year to the next.
+
+    Only neighbouring years that both have terms are compared; a term missing in the earlier one weighed 0 there. Of
+    equal rises the earliest counts. Rows are ranked over range slices, not in one task.
+    """
+    checkpoint_dir(weights.sparkSession)
+    weights = weights.select("year", "term", "weight").checkpoint()
+    followed = weights.select((F.col("year") + 1).alias("year")).distinct()
+    last = F.lag(F.struct("year", "weight")).over(Window.partitionBy("term").orderBy("year"))
+    before = F.when(F.col("last.year") == F.col("year") - 1, F.col("last.weight")).otherwise(0.0)
+    rises = (weights.withColumn("last", last).withColumn("weight_before", before).join(F.broadcast(followed), "year", "left_semi")
+             .withColumn("rise", F.round(F.col("weight") - F.col("weight_before"), 6)).where("rise > 0"))
+    best = rises.groupBy("term").agg(F.min(F.struct((-F.col("rise")).alias("fall"), "year", "weight_before", "weight", "rise")).alias("best"))
+    ranked = rank_within_groups(best.select("term", "best.*"), [], [F.desc("rise"), F.asc("term")], partitions=partitions)
+    return ranked.select(F.col("rank").cast("long").alias("rank"), "term", "year", "weight_before", "weight", "rise")
+
+
 def top_terms_report(top: DataFrame) -> DataFrame:
     """One ``year<TAB>term,weight;term,weight;...`` line per year, items in rank order."""
     items = F.array_sort(F.collect_list(F.struct("rank", "term", "weight")))
@@ -161,6 +200,14 @@ def run_approx_year_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_year_vocabulary_from_headlines(_headlines(spark, data_dir), scan_table(spark, data_dir, "stop_words"))
 
 
+def run_year_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return year_similarity(run_term_weights(spark, data_dir))
+
+
+def run_term_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return term_trend(run_term_weights(spark, data_dir))
+
+
 # --- DuckDB statements of the expected results ---------------------------------------------
 
 HEADLINE_PARSE_SQL = r"""
@@ -206,3 +253,20 @@ SELECT year, year::VARCHAR || chr(9) ||
        AS line
 FROM p GROUP BY year
 """
+
+YEAR_SIMILARITY_SQL = f"""
+WITH w AS (SELECT year, term, weight FROM ({TERM_WEIGHTS_SQL})), n AS (SELECT year, sqrt(sum(weight * weight)) AS length FROM w GROUP BY year),
+s AS (SELECT a.year AS year_a, b.year AS year_b, count(*) AS shared, sum(a.weight * b.weight) AS product
+      FROM w a JOIN w b ON a.term = b.term AND a.year < b.year GROUP BY ALL)
+SELECT a.year AS year_a, b.year AS year_b, coalesce(shared, 0) AS shared_terms,
+       coalesce(product, 0) / nullif(a.length * b.length, 0) AS similarity
+FROM n a JOIN n b ON a.year < b.year LEFT JOIN s ON s.year_a = a.year AND s.year_b = b.year
+"""
+
+TERM_TREND_SQL = f"""
+WITH w AS (SELECT year, term, weight FROM ({TERM_WEIGHTS_SQL})),
+r AS (SELECT b.term, b.year, coalesce(a.weight, 0) AS weight_before, b.weight, round(b.weight - coalesce(a.weight, 0), 6) AS rise
+      FROM w b LEFT JOIN w a ON a.term = b.term AND a.year = b.year - 1 WHERE b.year - 1 IN (SELECT year FROM w)),
+t AS (SELECT *, row_number() OVER (PARTITION BY term ORDER BY rise DESC, year) AS n FROM r WHERE rise > 0)
+SELECT row_number() OVER (ORDER BY rise DESC, term) AS rank, term, year, weight_before, weight, rise FROM t WHERE n = 1
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from corvid.operators.grouping import share_of_group
 from corvid.plans.checkins import SEPARATORS
-from corvid.plans.headlines import _has_comma, _has_year, stop_word_set
+from corvid.plans.headlines import _has_comma, _has_year, stop_word_set, term_weights, top_terms
 from corvid.functions.text import distinct_tokens
 from corvid.session import checkpoint_dir
 from corvid.streaming.core import VersionedTable, read_if_present, read_stream, run, versioned_sink
@@ -50,14 +50,32 @@ def term_frequency_stream(spark: SparkSession, source: str, stop_words: DataFram
                           files_per_batch: int | None = None):
     """Per-year term frequencies kept in streaming state, published per batch; stop words are a static table."""
     table = VersionedTable(spark, sink)
+    writer = (_streamed_term_frequency(spark, source, stop_words, files_per_batch).writeStream.outputMode("complete")
+              .foreachBatch(versioned_sink(table, lambda batch, _id: batch))
+              .option("checkpointLocation", checkpoint))
+    return run(writer, available_now)
+
+
+def _streamed_term_frequency(spark: SparkSession, source: str, stop_words: DataFrame, files_per_batch: int | None) -> DataFrame:
     lines = read_stream(spark, source, HEADLINE_SCHEMA, files_per_batch).dropDuplicates(["headline_id"])
     heads = lines.where(_has_comma() & _has_year()).select(
         F.substring("line", 1, 4).cast("int").alias("year"), F.get(F.split(F.col("line"), ",", 3), 1).alias("text"))
     terms = heads.select("year", F.explode(distinct_tokens("text")).alias("term"))
     words = stop_word_set(stop_words).withColumnRenamed("word", "term")
-    tf = terms.join(words, "term", "left_anti").groupBy("year", "term").agg(F.count(F.lit(1)).alias("tf"))
-    writer = (tf.writeStream.outputMode("complete")
-              .foreachBatch(versioned_sink(table, lambda batch, _id: batch))
+    return terms.join(words, "term", "left_anti").groupBy("year", "term").agg(F.count(F.lit(1)).alias("tf"))
+
+
+def top_terms_stream(spark: SparkSession, source: str, stop_words: DataFrame, sink: str, checkpoint: str, k: int = 3,
+                     available_now: bool = True, files_per_batch: int | None = None):
+    """Each year's ``k`` highest-weighted terms, published anew after every batch.
+
+    State holds how often each term occurs in each year, so a batch adds only its own headlines. The weights are worked
+    out from all counts each time: a term that turns up in one more year, or a new year, moves the ranks of all others.
+    """
+    table = VersionedTable(spark, sink)
+    checkpoint_dir(spark)
+    writer = (_streamed_term_frequency(spark, source, stop_words, files_per_batch).writeStream.outputMode("complete")
+              .foreachBatch(versioned_sink(table, lambda batch, _id: top_terms(term_weights(batch.checkpoint()), k)))
               .option("checkpointLocation", checkpoint))
     return run(writer, available_now)
 

@@ -12,6 +12,8 @@ CASES = [
     ("term_weights", H.run_term_weights, H.TERM_WEIGHTS_SQL, ["year", "term", "tf", "df", "weight"]),
     ("top_terms", H.run_top_terms, H.TOP_TERMS_SQL, ["year", "rank", "term", "weight"]),
     ("top_terms_report", H.run_top_terms_report_job, H.TOP_TERMS_REPORT_SQL, ["year", "line"]),
+    ("year_similarity", H.run_year_similarity, H.YEAR_SIMILARITY_SQL, ["year_a", "year_b", "shared_terms", "similarity"]),
+    ("term_trend", H.run_term_trend, H.TERM_TREND_SQL, ["rank", "term", "year", "weight_before", "weight", "rise"]),
 ]
 
 
@@ -86,3 +88,21 @@ def test_report_from_text_files(spark, tmp_path):
     table = H.run_top_terms_report(spark, str(tmp_path / "headlines.txt"), str(tmp_path / "out"), str(tmp_path / "stop.txt"), 1, text=True)
     lines = {r.year: r.line for r in table.collect()}
     assert set(lines) == {2011, 2012} and "rises" in lines[2011] and "freezes" in lines[2012]
+
+
+def _weights(spark, rows):
+    return spark.createDataFrame(rows, "year int, term string, weight double").repartition(3)
+
+
+def test_similarity_of_years_without_shared_terms_or_weight(spark):
+    weights = _weights(spark, [(2001, "x", 3.0), (2001, "y", 4.0), (2003, "x", 1.0), (2004, "z", 2.0), (2005, "x", 0.0)])
+    found = {(r.year_a, r.year_b): (r.shared_terms, r.similarity) for r in H.year_similarity(weights).collect()}
+    assert found == {(2001, 2003): (1, pytest.approx(0.6)), (2001, 2004): (0, 0.0), (2001, 2005): (1, None),
+                     (2003, 2004): (0, 0.0), (2003, 2005): (1, None), (2004, 2005): (0, None)}
+
+
+def test_trends_compare_neighbouring_years_only(spark):
+    weights = _weights(spark, [(2001, "old", 2.0), (2002, "old", 2.0), (2002, "new", 5.0), (2003, "new", 1.0), (2003, "back", 5.0), (2005, "lone", 9.0),
+                               (2002, "twice", 1.0), (2003, "twice", 2.0)])
+    found = [tuple(r) for r in H.term_trend(weights, partitions=9).orderBy("rank").collect()]
+    assert found == [(1, "back", 2003, 0.0, 5.0, 5.0), (2, "new", 2002, 0.0, 5.0, 5.0), (3, "twice", 2002, 0.0, 1.0, 1.0)]

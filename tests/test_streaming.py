@@ -139,3 +139,24 @@ def test_daily_merge_counts_late_lines_of_a_merged_day(spark, tmp_dir):
     assert merger.merge(frame([day(1, "u1,l1,t")]), load_date()) == 1
     assert merger.merge(frame([day(1, "u1,l1,t"), day(2, "u1,l2,t")]), load_date()) == 1
     assert {(r.location, r.visits, r.probability) for r in merger.table().collect()} == {("l1", 1, 0.5), ("l2", 1, 0.5)}
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_top_terms_of_all_years_follow_each_batch(spark, tmp_dir, files_per_batch):
+    from corvid.plans import headlines as H
+    from corvid.streaming.jobs import top_terms_stream
+    # made-up headlines; the last batch brings a new year and takes "lamps" out of the terms of one year alone
+    batches = [[(1, "20110301,harbour lamps"), (2, "20110302,harbour of"), (3, "20120101,orchard opens")],
+               [(3, "20120101,orchard opens"), (4, "20120102,late orchard"), (5, "20110303,lamps lamps")],
+               [(6, "20130101,lamps out"), (1, "20110301,harbour lamps"), (7, "no comma")]]
+    src, sink, ckpt = (os.path.join(tmp_dir, n) for n in ("in", "out", "ckpt"))
+    frame = lambda rows: spark.createDataFrame(rows, "headline_id long, line string")
+    stops = spark.createDataFrame([("of",)], "word string")
+    seen = []
+    for batch in batches:
+        seen += batch
+        _arrive(frame(batch), src)
+        if len(seen) > 3:                                          # the first two files come in one run
+            top_terms_stream(spark, src, stops, sink, ckpt, k=2, files_per_batch=files_per_batch)
+            want = H.top_terms(H.term_weights(H.term_frequency(H.parse_headlines(frame(seen)), stops)), 2)
+            assert spark_rows(VersionedTable(spark, sink).current()) == spark_rows(want)
