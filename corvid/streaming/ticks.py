@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corvid.streaming.core import VersionedTable, read_stream, run, versioned_sink
+from corvid.session import checkpoint_dir
+from corvid.streaming.core import VersionedTable, read_if_present, read_stream, run, versioned_sink
 
 TICK_SCHEMA = "source string, seq long, value int, emitted_at timestamp_ntz"
 
@@ -110,37 +111,45 @@ def tick_source_summary_drain(spark: SparkSession, source: str, sink: str, check
     return run(writer, True)
 
 
+ZIPPED = ["seq", "value_left", "value_right", "emitted_left", "emitted_right"]
+HOUR = 3600
+
+
 def tick_zip_stream(spark: SparkSession, source: str, sink: str, checkpoint: str, left: str = "a",
-                    right: str = "b", max_skew: str = "2 hours", lateness: str | None = None,
-                    available_now: bool = True, schema: str = TICK_SCHEMA,
-                    files_per_batch: int | None = None):
-    """Join the two sources' ticks with the same seq emitted at most ``max_skew`` apart.
-
-    Both sides carry a watermark on emission time and the join has a time bound, so the
-    state of either side is dropped once no partner can arrive any more. ``lateness``
-    is how far behind the newest emission time a row may still arrive, ``max_skew`` unless given.
-    A drain that had to leave out rows later than that fails instead of returning too few.
+                    right: str = "b", max_skew_seconds: int = 7200, available_now: bool = True,
+                    schema: str = TICK_SCHEMA, files_per_batch: int | None = None):
+    """Join the two sources' ticks with the same seq emitted at most ``max_skew_seconds`` apart, however late they arrive.
+
+    Ticks are kept by the hour of their emission under ``sink``/ticks. A batch reads back only the hours in which its own
+    ticks can have a partner or an earlier copy, so its work is bounded by the skew and not by the age of the stream,
+    and a late tick still meets its partner. Folders are keyed by batch id: a replayed batch overwrites its own.
     """
-    lateness = lateness or max_skew
-    raw = read_stream(spark, source, schema, files_per_batch).withColumn("ts", F.col("emitted_at").cast("timestamp"))
-
-    def side(name: str, tag: str) -> DataFrame:
-        rows = (raw.where(F.col("source") == name).withWatermark("ts", lateness)
-                .dropDuplicates(["source", "seq", "ts"]))
-        return rows.select(F.col("seq").alias(f"seq_{tag}"), F.col("value").alias(f"value_{tag}"),
-                           F.col("emitted_at").alias(f"emitted_{tag}"), F.col("ts").alias(f"ts_{tag}"))
-
-    a, b = side(left, "left"), side(right, "right")
-    cond = F.expr(f"seq_left = seq_right AND ts_right >= ts_left - INTERVAL {max_skew} "
-                  f"AND ts_right <= ts_left + INTERVAL {max_skew}")
-    zipped = a.join(b, cond, "inner").select(F.col("seq_left").alias("seq"), "value_left", "value_right",
-                                             "emitted_left", "emitted_right")
-    writer = zipped.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-    query = run(writer.outputMode("append"), available_now)
-    late = sum(state["numRowsDroppedByWatermark"] for step in query.recentProgress for state in step["stateOperators"])
-    if available_now and late:
-        raise RuntimeError(f"{late} ticks arrived more than {lateness} late and were left out")
-    return query
+    reach = -(-max_skew_seconds // HOUR)
+    stored_schema = f"{schema}, batch long, hour long"
+
+    def join(batch: DataFrame, batch_id: int) -> None:
+        hour = F.floor(F.col("emitted_at").cast("timestamp").cast("long") / HOUR)
+        ticks = distinct_ticks(batch.where(F.col("source").isin(left, right))).withColumn("hour", hour).checkpoint()
+        stored = read_if_present(spark, f"{sink}/ticks", stored_schema)
+        if stored is None:
+            stored = spark.createDataFrame([], stored_schema)
+        near = ticks.select(F.explode(F.sequence(F.col("hour") - reach, F.col("hour") + reach)).alias("hour")).distinct()
+        stored = stored.where(F.col("batch") < batch_id).join(near, "hour", "left_semi").drop("batch").checkpoint()
+        new = ticks.join(stored, ["source", "seq"], "left_anti").select(*ticks.columns).checkpoint()
+        new.write.mode("overwrite").partitionBy("hour").parquet(f"{sink}/ticks/batch={batch_id}")
+        pairs = (zip_ticks(new, left, right, max_skew_seconds)
+                 .unionByName(zip_ticks(new.where(F.col("source") == left).unionByName(stored.where(F.col("source") == right)), left, right, max_skew_seconds))
+                 .unionByName(zip_ticks(stored.where(F.col("source") == left).unionByName(new.where(F.col("source") == right)), left, right, max_skew_seconds)))
+        pairs.write.mode("overwrite").parquet(f"{sink}/zipped/batch={batch_id}")
+
+    checkpoint_dir(spark)
+    writer = read_stream(spark, source, schema, files_per_batch).writeStream.foreachBatch(join)
+    return run(writer.option("checkpointLocation", checkpoint), available_now)
+
+
+def read_zipped(spark: SparkSession, sink: str) -> DataFrame:
+    """All pairs that ``tick_zip_stream`` has found."""
+    return spark.read.parquet(f"{sink}/zipped").select(*ZIPPED)
 
 
 def zip_ticks(ticks: DataFrame, left: str = "a", right: str = "b", max_skew_seconds: int = 7200) -> DataFrame:
@@ -153,7 +162,7 @@ def zip_ticks(ticks: DataFrame, left: str = "a", right: str = "b", max_skew_seco
     skew = F.abs(F.col("emitted_left").cast("timestamp").cast("double")
                  - F.col("emitted_right").cast("timestamp").cast("double"))
     return a.join(b, "seq").where(skew <= max_skew_seconds).select(
-        "seq", "value_left", "value_right", "emitted_left", "emitted_right")
+        *ZIPPED)
 
 
 def custom_stage(df: DataFrame, fn, schema: str) -> DataFrame:
@@ -172,14 +181,10 @@ def custom_stage(df: DataFrame, fn, schema: str) -> DataFrame:
 
 def value_digits(pdf):
     """Example stage: one row per decimal digit of each tick value (sign dropped); no row for NULL."""
-    import pandas as pd
-    rows = []
-    for source, seq, value in zip(pdf["source"], pdf["seq"], pdf["value"]):
-        if pd.isna(value):
-            continue
-        for position, digit in enumerate(str(abs(int(value)))):
-            rows.append((source, int(seq), position, int(digit)))
-    return pd.DataFrame(rows, columns=["source", "seq", "position", "digit"])
+    known = pdf[pdf["value"].notna()]
+    digits = known["value"].astype("int64").abs().astype(str)
+    rows = known[["source", "seq"]].assign(digit=digits.map(list), position=digits.map(len).map(range)).explode(["digit", "position"])
+    return rows.astype({"digit": "int32", "position": "int32"})[["source", "seq", "position", "digit"]]
 
 
 VALUE_DIGITS_SCHEMA = "source string, seq long, position int, digit int"

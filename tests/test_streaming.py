@@ -60,8 +60,8 @@ def test_zip_and_summary(spark, tmp_dir):
     for batch in BATCHES:
         _arrive(_ticks(spark, batch), src)
     zsink, zckpt = os.path.join(tmp_dir, "zip"), os.path.join(tmp_dir, "zck")
-    TK.tick_zip_stream(spark, src, zsink, zckpt, max_skew="2 hours", lateness="1 hour")
-    got = spark_rows(spark.read.parquet(zsink))
+    TK.tick_zip_stream(spark, src, zsink, zckpt, files_per_batch=1)
+    got = spark_rows(TK.read_zipped(spark, zsink))
     assert got == spark_rows(TK.zip_ticks(_all(spark)))
     assert {r[0] for r in got} == {1, 2, 3}               # seq 5 is 194 minutes apart, seq 4 has no partner
     ssink, sckpt = os.path.join(tmp_dir, "sum"), os.path.join(tmp_dir, "sck")
@@ -105,18 +105,15 @@ def test_daily_merge_is_idempotent(spark, tmp_dir):
     assert spark_rows(merger.table()) == spark_rows(C.checkin_probability(C.parse_checkins(lines)))
 
 
-def test_zip_counts_late_ticks_or_fails(spark, tmp_dir):
+def test_zip_joins_ticks_however_late_and_once(spark, tmp_dir):
     src, sink, ckpt = (os.path.join(tmp_dir, n) for n in ("in", "out", "ckpt"))
-    _arrive(_ticks(spark, [("a", 1, 10, 60), ("a", 2, 20, 100)]), src)
-    TK.tick_zip_stream(spark, src, sink, ckpt)
-    _arrive(_ticks(spark, [("b", 1, 11, 0)]), src)                 # 100 minutes behind the newest tick
-    TK.tick_zip_stream(spark, src, sink, ckpt)
-    assert [(r.seq, r.value_left, r.value_right) for r in spark.read.parquet(sink).collect()] == [(1, 10, 11)]
-    _arrive(_ticks(spark, [("a", 3, 30, 1_000), ("b", 4, 0, 1_000)]), src)
-    TK.tick_zip_stream(spark, src, sink, ckpt)
-    _arrive(_ticks(spark, [("b", 2, 21, 101)]), src)               # too late to be joined
-    with pytest.raises(RuntimeError, match="late"):
+    arrivals = [[("a", 1, 10, 60), ("a", 2, 20, 100)], [("b", 1, 11, 0)], [("a", 3, 30, 9_000), ("b", 4, 0, 9_000), ("a", 1, 10, 60)],
+                [("b", 2, 21, 101), ("b", 1, 11, 0), ("c", 3, 1, 9_000)], [("b", 3, 31, 8_879), ("a", 4, None, 9_120)]]
+    for rows in arrivals:
+        _arrive(_ticks(spark, rows), src)
         TK.tick_zip_stream(spark, src, sink, ckpt)
+    found = sorted(tuple(r)[:3] for r in TK.read_zipped(spark, sink).collect())
+    assert found == [(1, 10, 11), (2, 20, 21), (4, None, 0)]       # the ticks 3 are 121 minutes apart
 
 
 def test_damaged_commit_log_is_an_error(spark, tmp_dir):
