@@ -57,6 +57,34 @@ def specimen_rejects(specimens: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()).select("specimen_id", "reason"))
 
 
+def read_specimen_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Specimens from CSV files without a header: numbered records, and in ``malformed`` the text of those with unreadable fields."""
+    fields = ", ".join(["sex string", *[f"{m} double" for m in MEASUREMENTS], "rings int", "malformed string"])
+    rows = spark.read.schema(fields).option("columnNameOfCorruptRecord", "malformed").csv(path)
+    return rows.select(F.monotonically_increasing_id().alias("specimen_id"), "*")
+
+
+def measurement_profile(features: DataFrame) -> DataFrame:
+    """``(label, feature, records, mean, std, minimum, maximum)`` of each measurement in each age class (population spread)."""
+    value = {m: F.col("features")[i + 1] for i, m in enumerate(MEASUREMENTS)}
+    figures = [F.struct(F.lit(m).alias("feature"), F.count(v).alias("records"), F.avg(v).alias("mean"), F.stddev_pop(v).alias("std"),
+                        F.min(v).alias("minimum"), F.max(v).alias("maximum")) for m, v in value.items()]
+    return features.groupBy("label").agg(F.array(*figures).alias("figures")).select("label", F.inline("figures"))
+
+
+def load_specimen_csv(spark: SparkSession, path: str, output_path: str) -> DataFrame:
+    """Whole job: headerless CSV files in, valid and rejected records out under ``output_path``, and a profile of each age class.
+
+    ``rejected`` holds each record that can't become model input with its reason, ``malformed`` where a field has the
+    wrong type or the record the wrong number of fields.
+    """
+    records = read_specimen_csv(spark, path).withColumn("reason", F.when(F.col("malformed").isNotNull(), "malformed").otherwise(_reject_reason()))
+    written = {name: f"{output_path.rstrip('/')}/{name}" for name in ("valid", "rejected")}
+    records.where("reason IS NOT NULL").write.parquet(written["rejected"])
+    specimen_features(records.where("reason IS NULL").drop("reason", "malformed")).write.parquet(written["valid"])
+    return measurement_profile(spark.read.parquet(written["valid"]))
+
+
 def split_fraction(seed: int, key: str = "specimen_id") -> Column:
     """A uniform number in [0, 1) from a hash of (seed, key): same on any partitioning, changes with the seed."""
     return F.xxhash64(F.lit(seed), F.col(key)).bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / float(1 << 53)
@@ -156,3 +184,10 @@ SELECT specimen_id, label,
        CASE WHEN norm > 0 THEN list_transform(features, lambda x: x / norm) ELSE features END AS features
 FROM n
 """
+
+SPECIMEN_PROFILE_SQL = f"""
+WITH f AS ({SPECIMEN_FEATURES_SQL}), names AS (SELECT unnest({MEASUREMENTS}) AS feature, unnest(range(2, 9)) AS place)
+SELECT label, feature, count(*) AS records, avg(features[place]) AS mean, stddev_pop(features[place]) AS std,
+       min(features[place]) AS minimum, max(features[place]) AS maximum
+FROM f, names GROUP BY label, feature
+"""

@@ -157,3 +157,15 @@ def test_head_and_tail_of_a_short_table(spark):
     found = head_and_tail(spark.range(3).repartition(3), ["id"], 2).collect()
     assert sorted(tuple(r) for r in found) == [("head", 1, 0), ("head", 2, 1), ("tail", 1, 1), ("tail", 2, 2)]
     assert head_and_tail(spark.range(1), ["id"], 2).count() == 2 and head_and_tail(spark.range(0), ["id"], 2).count() == 0
+
+
+def test_text_load_by_month(spark, tmp_path):
+    # made-up log files of two months
+    for month, text in {"2020-01": "U1,l1\nu1,l1\n\nnosep\n", "2020-02": "u2;l2 \n,l3\nu3,l2"}.items():
+        (tmp_path / "in" / month).mkdir(parents=True)
+        (tmp_path / "in" / month / "log.txt").write_text(text)
+    out = str(tmp_path / "out")
+    report = {r.month: tuple(r)[1:] for r in C.load_checkin_text(spark, str(tmp_path / "in"), out).collect()}
+    assert report == {"2020-01": (4, 2, 1, 1, 0, 1, 1), "2020-02": (3, 2, 0, 0, 1, 2, 1)}
+    assert sorted(map(tuple, spark.read.parquet(f"{out}/rejected").collect())) == [
+        ("2020-01", "", "blank"), ("2020-01", "nosep", "no_separator"), ("2020-02", ",l3", "empty_field")]

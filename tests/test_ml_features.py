@@ -73,3 +73,15 @@ def test_specimens_from_csv_without_header(spark, tmp_path):
     raw = read_specimens(spark, str(tmp_path / "rows.csv"))
     assert [(r.sex, r.shell_weight, r.rings) for r in raw.orderBy("specimen_id").collect()] == [("M", 0.15, 15), ("I", 0.05, 7)]
     assert FE.specimen_features(raw).count() == 2
+
+
+def test_csv_load_keeps_bad_records(spark, tmp_path):
+    from corvid.ml.features import load_specimen_csv
+    good = "M,1,2,3,4,5,6,7,9\n"
+    (tmp_path / "a.csv").write_text(good * 2 + "F,3,2,3,4,5,6,7,8\nM,x,2,3,4,5,6,7,9\nM,1,2\nI,1,2,3,4,5,6,,9\nM,1,2,3,-4,5,6,7,20\nF,1,2,3,4,5,6,7,\n")
+    profile = load_specimen_csv(spark, str(tmp_path / "a.csv"), str(tmp_path / "out")).collect()
+    assert len(profile) == 7 and {(r.label, r.records) for r in profile} == {(1, 3)}
+    length = next(r for r in profile if r.feature == "length")
+    assert (length.mean, length.std, length.minimum, length.maximum) == (pytest.approx(5 / 3), pytest.approx(8 ** 0.5 / 3), 1.0, 3.0)
+    reasons = spark.read.parquet(str(tmp_path / "out" / "rejected")).groupBy("reason").count().collect()
+    assert {r.reason: r["count"] for r in reasons} == {"malformed": 2, "missing_measurement": 1, "negative_measurement": 1, "no_label": 1}
