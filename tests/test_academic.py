@@ -164,3 +164,26 @@ def test_chains_of_all_subjects(spark, request, folder):
     links = {tuple(r) for r in A.run_dependent_subjects_all(spark, path).collect()}
     found = A.run_subject_dependency_chain(spark, path).collect()
     assert {(r.code, r.reached_code): r.steps for r in found} == shortest_chains(links) and len(found) == len({r[:2] for r in found}) > 0
+
+
+def test_normalised_tables_hold_what_the_raw_ones_nest(spark, duck, sf001, tmp_path):
+    names = ["people", "courses", "orgunits", "program_enrolments", "affiliations"]
+    loaded = A.academic_load(spark, {n: scan_table(spark, sf001, n) for n in names}, str(tmp_path))
+    want = {
+        "students": "SELECT count(*) FROM people WHERE stype IS NOT NULL",
+        "semesters": "SELECT count(*) FROM (SELECT DISTINCT semester, year, term, semester_name FROM courses)",
+        "classes": "SELECT coalesce(sum(len(classes)), 0) FROM courses",
+        "rooms": "SELECT count(*) FROM (SELECT DISTINCT c.room, c.building FROM (SELECT unnest(classes) AS c FROM courses) WHERE c.room IS NOT NULL)",
+        "course_staff": "SELECT coalesce(sum(len(list_distinct(staff))), 0) FROM courses",
+        "streams": "SELECT coalesce(sum(len(streams)), 0) FROM orgunits",
+        "degrees": "SELECT count(*) FROM (SELECT DISTINCT program, abbrev FROM program_enrolments WHERE abbrev IS NOT NULL)",
+        "roles": "SELECT count(*) FROM (SELECT DISTINCT role, role_name FROM affiliations)"}
+    assert {r.table: r.rows for r in loaded.collect()} == {name: duck(sf001).execute(sql).fetchone()[0] for name, sql in want.items()}
+    building = spark.read.parquet(str(tmp_path / "rooms")).groupBy("id").count()
+    assert building.where("count > 2").isEmpty()
+
+
+def test_a_view_renames_its_leading_columns(spark):
+    from corvid.sources.tables import define_view
+    define_view(spark.createDataFrame([(1, 2, 3)], "a int, b int, c int"), "renamed", ["x", "y"])
+    assert spark.sql("SELECT x, y, c FROM renamed").first() == (1, 2, 3)
