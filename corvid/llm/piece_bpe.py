@@ -5,6 +5,9 @@ piece of the vocabulary stand on an agenda, the best score (then the leftmost) f
 it makes possible. Characters left without a piece become byte pieces. Where no piece of the vocabulary reaches from
 a word into the signs or the space after it, the parts of a text are merged on their own and remembered. The
 sentencepiece library encodes and decodes every batch again, and each row says whether it agrees.
+
+Most parts are short. Those that a batch of texts brings for the first time are merged together, as arrays: each step
+takes the best pair of every part off its agenda. A heap serves long parts, whose agenda would be searched too often.
 """
 
 from __future__ import annotations
@@ -13,14 +16,15 @@ import heapq
 import os
 import re
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, filterfalse
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm.batches import Memo, number_lists, per_value
+from corvid.llm.batches import number_lists, per_value
 from corvid.sources.tables import scan_table
 
 SPACE = "▁"
@@ -30,6 +34,10 @@ SPLITS = [f"{SPACE}*{WORD}+|{SPACE}*(?:[^\\w{SPACE}]+|[_¹²³]+)+|{SPACE}+", f"
 #: Pairs on the agenda are numbers: the rank of the joined piece's score, where it starts, and where it ends.
 PLACE = 32
 LAST_PLACE = (1 << PLACE) - 1
+#: Parts of up to so many characters are merged together.
+SHORT = 20
+NO_PAIR = 1 << 62
+PARTS_KEPT = 300_000
 lone_bytes = re.compile("[\udc80-\udcff]")
 
 
@@ -51,6 +59,48 @@ class PieceVocabulary:
         self.raw[self.unknown] = " ⁇ ".encode()
         self.leading = {i: self.pieces.get(model.id_to_piece(i)) == i and model.id_to_piece(i).startswith(SPACE) for i in self.raw}
 
+        self.symbols = {"": 0} | {symbol: i for i, symbol in enumerate(self.pieces.keys() | set("".join(self.pieces)), 1)}
+        self.piece_ids = np.full(len(self.symbols), -1)
+        self.piece_ids[[self.symbols[piece] for piece in self.pieces]] = list(self.pieces.values())
+        pairs = sorted((self.symbols[p[:i]] * len(self.symbols) + self.symbols[p[i:]], self.order[p] >> 2 * PLACE, self.symbols[p])
+                       for p in self.pieces for i in range(1, len(p)) if p[:i] in self.symbols and p[i:] in self.symbols)
+        self.pairs, self.pair_ranks, self.joined = np.array([*pairs, (NO_PAIR, 0, 0)]).T.copy()
+
+    def merge_all(self, parts: list[str]) -> list[list[int]]:
+        """Ids of many parts of 1 to ``SHORT`` characters.
+
+        ``agenda`` holds for each symbol the rank of its pair with the next one, then its place, so that the least number
+        of a part is its best pair, the leftmost on a tie.
+        """
+        text = "".join(parts)
+        n, sizes = len(text), np.fromiter(map(len, parts), np.int64, len(parts))
+        symbol = np.append(np.fromiter([self.symbols.get(c, 0) for c in text], np.int64, n), 0)
+        starts = np.cumsum(sizes) - sizes
+        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        after[starts + sizes - 1], before[starts] = n, n
+        agenda, joined = np.full(n + 1, NO_PAIR), np.zeros(n + 1, np.int64)
+
+        def look_up(at: np.ndarray) -> None:
+            key = symbol[at] * len(self.symbols) + symbol[after[at]]
+            found = np.searchsorted(self.pairs, key)
+            agenda[at] = np.where(self.pairs[found] == key, self.pair_ranks[found] << PLACE | at, NO_PAIR)
+            joined[at] = self.joined[found]
+        look_up(np.arange(n))
+        while len(at := (best := np.minimum.reduceat(agenda, starts))[best < NO_PAIR] & LAST_PLACE):
+            gone = after[at]
+            symbol[at], symbol[gone], agenda[gone] = joined[at], -1, NO_PAIR
+            after[at] = after[gone]
+            before[after[at]] = at
+            look_up(at)
+            left = before[at]
+            look_up(left[left < n])
+        left = np.flatnonzero(symbol[:n] >= 0)
+        ids, ends = self.piece_ids[symbol[left]].tolist(), np.searchsorted(left, starts + sizes).tolist()
+        merged = [ids[start:end] for start, end in zip([0, *ends], ends)]
+        for i in {int(np.searchsorted(starts, place, "right")) - 1 for place in left[self.piece_ids[symbol[left]] < 0]}:
+            merged[i] = self.merge(parts[i])
+        return merged
+
     def merge(self, word: str) -> list[int]:
         """Ids of one part of a text."""
         order, n = self.order.get, len(word)
@@ -87,11 +137,23 @@ class PieceVocabulary:
 
 
 @lru_cache(maxsize=1)
-def _loaded(model: bytes) -> tuple[sentencepiece.SentencePieceProcessor, PieceVocabulary, Memo]:
-    """Library, vocabulary and known parts, kept for all tasks of a Python worker."""
+def _loaded(model: bytes) -> tuple[sentencepiece.SentencePieceProcessor, PieceVocabulary, dict[str, list[int]]]:
+    """Library, vocabulary and the ids of known parts, kept for all tasks of a Python worker."""
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
-    vocabulary = PieceVocabulary(library)
-    return library, vocabulary, Memo(vocabulary.merge)
+    return library, PieceVocabulary(library), {}
+
+
+def _encode(texts: list[str], library: sentencepiece.SentencePieceProcessor, vocabulary: PieceVocabulary, known: dict[str, list[int]]) -> list[list[int]]:
+    parts = [vocabulary.split(library.normalize(text)) for text in texts]
+    if len(known) > PARTS_KEPT:
+        known.clear()
+    new = set(filterfalse(known.__contains__, chain.from_iterable(parts)))
+    short = [part for part in new if len(part) <= SHORT]
+    known.update(zip(short, vocabulary.merge_all(short) if short else []))
+    long = {part: vocabulary.merge(part) for part in new if len(part) > SHORT}
+    if long:
+        return [list(chain.from_iterable([known.get(part) or long[part] for part in text])) for text in parts]
+    return [list(chain.from_iterable(map(known.__getitem__, text))) for text in parts]
 
 
 def encoded(text: str | Column, model: bytes) -> Column:
@@ -101,11 +163,10 @@ def encoded(text: str | Column, model: bytes) -> Column:
     """
     def start():
         library, vocabulary, known = _loaded(model)
-        split, end = vocabulary.split, [library.eos_id()]
 
         def encode(texts: list[str | None]) -> list[dict]:
             texts = [text or "" for text in texts]
-            own = [[*chain.from_iterable(map(known.__getitem__, split(library.normalize(text)))), *end] for text in texts]
+            own = [[*ids, library.eos_id()] for ids in _encode(texts, library, vocabulary, known)]
             return [{"ids": ids, "as_library": ids == theirs}
                     for ids, theirs in zip(own, library.encode(texts, num_threads=1, add_eos=True))]
         return encode
