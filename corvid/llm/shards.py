@@ -12,7 +12,8 @@ from corvid.sources.tables import scan_table
 WHOLE_GROUP_SHARE = 0.02
 
 
-def balanced_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+def balanced_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text",
+                    whole_group_share: float = WHOLE_GROUP_SHARE) -> DataFrame:
     """Cut all documents into ``shards`` contiguous runs of nearly equal size.
 
     Returns ``key``, ``size`` (UTF-8 bytes of the text plus one; a null text has none), ``text_crc32``,
@@ -20,8 +21,9 @@ def balanced_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str
     checksum of their text, then by key: that mixes sources and brings equal texts together. Sizes are
     summed within range partitions, each partition adds the totals of those before it, and a document's
     shard follows from where its running total stands between 0 and the grand total. Equal texts share
-    a shard unless they would fill more than ``WHOLE_GROUP_SHARE`` of one; such groups are cut like
-    everything else, so one hot text can't unbalance the shards. Keys must be unique.
+    a shard unless they would fill more than ``whole_group_share`` of one; such groups are cut like
+    everything else, so one hot text can't unbalance the shards. A greater share keeps more copies together,
+    0 balances best. Keys must be unique.
     """
     sized = docs.select(F.col(key).alias("doc"),
                         (F.coalesce(F.octet_length(F.col(text)), F.lit(0)) + 1).cast("long").alias("size"),
@@ -32,7 +34,7 @@ def balanced_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str
     groups = placed.groupBy("crc").agg(F.sum("size").alias("group_bytes"), F.count(F.lit(1)).alias("n"),
                                        F.min(F.col("bytes_to") - F.col("size")).alias("group_from")).where("n > 1").drop("n").checkpoint()
     share = F.lit(max(total, 1) / shards)
-    begins = F.when(F.col("group_bytes") <= share * WHOLE_GROUP_SHARE, F.col("group_from")).otherwise(
+    begins = F.when(F.col("group_bytes") <= share * whole_group_share, F.col("group_from")).otherwise(
         F.col("bytes_to") - F.col("size"))
     cut = (placed.join(groups, "crc", "left")
            .withColumn("shard", F.least(F.floor(begins / share), F.lit(shards - 1)).cast("int")).drop("group_bytes", "group_from"))

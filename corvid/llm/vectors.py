@@ -25,7 +25,9 @@ from corvid.sources.tables import scan_table
 
 TREES = 6
 SAMPLE = 10_000
+SAMPLE_PER_LEAF = 16
 ROWS_PER_TASK = 8_000
+GROUP_AT_ONCE = 500
 LEAF = 400
 SPILL = 0.05
 MOST_SPILLED = 0.15
@@ -143,13 +145,14 @@ def _leaf_links(cosine: float):
 def forest_links(nodes: DataFrame, cosine: float, trees: int = TREES, sample: int = SAMPLE, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Pairs (``a``, ``b``) that join the ``nodes`` (``id``, ``unit``) found linked in some leaf of the forest.
 
-    ``sample`` vectors, picked by a hash of their id, shape the upper splits; raise it together with the
-    data, as a tree has at most an eighth as many leaves.
+    ``sample`` vectors, picked by a hash of their id, shape the upper splits: more if the trees need more leaves to keep
+    ``rows_per_task``, at least ``SAMPLE_PER_LEAF`` for each leaf. So the driver holds one vector in 500 at most; a greater
+    ``rows_per_task`` needs fewer.
     """
     depth = max(0, math.ceil(math.log2(max(1, nodes.count()) / rows_per_task)))
     forest = [None] * (trees if depth else 1)
     if depth:
-        picked = nodes.orderBy(F.xxhash64("id"), "id").limit(sample).toArrow()
+        picked = nodes.orderBy(F.xxhash64("id"), "id").limit(max(sample, SAMPLE_PER_LEAF << depth)).toArrow()
         rows = _matrix(picked["unit"])
         forest = [grow_tree(rows, depth, np.random.default_rng(i)) for i in range(trees)]
     else:
@@ -228,11 +231,12 @@ def _count_large(nodes: DataFrame, cosine: float, block: int) -> DataFrame:
 
 
 def near_vectors(vectors: DataFrame, cosine: float = 0.95, key: str = "vec_id", vector: str = "embedding",
-                 rows_per_task: int = ROWS_PER_TASK, trees: int = TREES) -> DataFrame:
+                 rows_per_task: int = ROWS_PER_TASK, trees: int = TREES, group_at_once: int = GROUP_AT_ONCE) -> DataFrame:
     """One row per vector: ``key``, ``n_links``, ``component_id`` (the smallest key reachable over links) and ``kept``.
 
     Two vectors are linked if their cosine, in double precision, is at least ``cosine``. Null, empty and zero
     vectors and those with null or non-finite components have no links and are groups of their own. Keys are unique longs.
+    Links within groups of up to ``group_at_once`` different directions are counted in one task, others in blocks of that size.
     """
     checkpoint_dir(vectors.sparkSession)
     given = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
@@ -242,8 +246,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, key: str = "vec_id",
     groups = connected_components(forest_links(nodes, cosine, trees, rows_per_task=rows_per_task), "a", "b")
     members = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
     placed = nodes.join(groups.join(members, "component"), F.col("id") == F.col("node")).drop("node").checkpoint()
-    small = placed.where(F.col("members") <= rows_per_task).groupBy("component").applyInArrow(_count_within(cosine), "id bigint, links bigint")
-    large = _count_large(placed.where(F.col("members") > rows_per_task), cosine, rows_per_task)
+    small = placed.where(F.col("members") <= group_at_once).groupBy("component").applyInArrow(_count_within(cosine), "id bigint, links bigint")
+    large = _count_large(placed.where(F.col("members") > group_at_once), cosine, group_at_once)
     found = nodes.join(placed.select("id", "component"), "id", "left").join(small.unionByName(large), "id", "left").select(
         "unit", F.coalesce("component", "id").alias("component"), F.coalesce("links", F.col("copies") - 1).alias("links")).checkpoint()
     linked = units.join(found, "unit").select("id", "component", "links")

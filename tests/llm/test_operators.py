@@ -161,6 +161,19 @@ def test_shards_are_balanced_and_keep_small_groups_whole(spark):
     split = got.groupby("text_crc32").shard.nunique()
     assert set(split[split > 1].index) <= {zlib.crc32(b"hot text")}
     assert shards.balanced_shards(documents(spark, []), 4).count() == 0
+    for share, hot_shards in ((0.0, 3), (5.0, 1)):                  # the hot text has the bytes of over two of 40 shards
+        cut = shards.balanced_shards(documents(spark, texts), 40, whole_group_share=share)
+        assert cut.where(f"text_crc32 = {zlib.crc32(b'hot text')}").select("shard").distinct().count() in (hot_shards, hot_shards + (hot_shards > 1))
+
+
+def test_shards_follow_running_totals(spark):
+    texts = [prose(i, 3 + i % 40) for i in range(300)]
+    order = sorted(range(300), key=lambda i: (zlib.crc32(texts[i].encode()), i))
+    total, before, want = sum(len(t) + 1 for t in texts), 0, {}
+    for i in order:
+        want[i] = min(5 * before // total, 4)
+        before += len(texts[i]) + 1
+    assert {r.doc_id: r.shard for r in shards.balanced_shards(documents(spark, texts), 5).collect()} == want
 
 
 def test_language_by_words_and_by_letters(spark):
@@ -336,8 +349,8 @@ def test_minimum_cut_costs_no_more_than_any_labelling():
         assert cost(main_text.minimum_cut(lean, ties)) == pytest.approx(best)
 
 
-@pytest.mark.parametrize("rows_per_task", [8_000, 150])
-def test_near_vectors_equal_all_pairs(spark, rows_per_task):
+@pytest.mark.parametrize("rows_per_task, group_at_once", [(8_000, 500), (8_000, 100), (150, 150)])
+def test_near_vectors_equal_all_pairs(spark, rows_per_task, group_at_once):
     rng = np.random.default_rng(1)
     dense = rng.standard_normal(16) + 0.1 * rng.standard_normal((400, 16))
     loose = dense[:40] + 0.9 * rng.standard_normal((40, 16))
@@ -345,7 +358,7 @@ def test_near_vectors_equal_all_pairs(spark, rows_per_task):
     given = [(i, [float(x) for x in r], i) for i, r in enumerate(rows)]
     given += [(900, None, 0), (901, [0.0] * 16, 0), (902, [float("nan")] * 16, 0), (903, [None] * 16, 0), (904, [], 0)]
     table = spark.createDataFrame(given, "vec_id bigint, embedding array<float>, links int")
-    got = vectors.near_vectors(table, rows_per_task=rows_per_task).toPandas().set_index("vec_id")
+    got = vectors.near_vectors(table, rows_per_task=rows_per_task, group_at_once=group_at_once).toPandas().set_index("vec_id")
     units = rows.astype(np.float32).astype(float)
     units /= np.linalg.norm(units, axis=1)[:, None]
     near = units @ units.T >= 0.95
@@ -356,3 +369,15 @@ def test_near_vectors_equal_all_pairs(spark, rows_per_task):
     assert (got.component_id.loc[range(len(rows))].to_numpy() == first).all()
     assert (got.loc[list(range(900, 905))].n_links == 0).all() and got.loc[list(range(900, 905))].kept.all()
     assert vectors.near_vectors(table.limit(0)).count() == 0
+
+
+def test_trees_with_more_leaves_than_the_sample_could_shape(spark):
+    rng = np.random.default_rng(6)
+    base = rng.standard_normal((1_000, 16))
+    rows = np.vstack([base, base + 0.03 * rng.standard_normal(base.shape)])
+    rows /= np.linalg.norm(rows, axis=1)[:, None]
+    nodes = spark.createDataFrame([(i, r.tobytes()) for i, r in enumerate(rows)], "id long, unit binary")
+    links = {frozenset(r) for r in vectors.forest_links(nodes, 0.95, sample=20, rows_per_task=20).collect()}
+    near = rows @ rows.T >= 0.95
+    want = {frozenset((i, i + 1_000)) for i in range(1_000) if near[i, i + 1_000]}
+    assert len(want) > 900 and len(want & links) > 0.97 * len(want)
