@@ -111,6 +111,29 @@ def term_trend(weights: DataFrame, partitions: int | None = None) -> DataFrame:
     return ranked.select(F.col("rank").cast("long").alias("rank"), "term", "year", "weight_before", "weight", "rise")
 
 
+def term_associations(headlines: DataFrame, stop_words: DataFrame, min_headlines: int = 10) -> DataFrame:
+    """``(term_a, term_b, together, headlines_a, headlines_b, lift)`` of terms that share at least ``min_headlines`` headlines.
+
+    ``lift`` compares the shared headlines with what chance would give. A pair can't be more frequent than either of its
+    terms, so rare terms, most of any vocabulary, are dropped before pairs are formed. Pairs are counted in each task
+    before they move.
+    """
+    checkpoint_dir(headlines.sparkSession)
+    words = checked_broadcast(stop_word_set(stop_words).withColumnRenamed("word", "term"))
+    terms = headlines.select("headline_id", F.explode(distinct_tokens("text")).alias("term")).join(words, "term", "left_anti").checkpoint()
+    n_headlines = terms.select(F.count_distinct("headline_id")).scalar()
+    frequent = terms.groupBy("term").agg(F.count(F.lit(1)).alias("headlines")).where(F.col("headlines") >= min_headlines)
+    kept = (terms.join(frequent, "term").groupBy("headline_id").agg(F.array_sort(F.collect_list(F.struct("term", "headlines"))).alias("terms"))
+            .where(F.size("terms") > 1))
+    pairs = (kept.select("terms", F.posexplode("terms").alias("at", "a"))
+             .select("a", F.explode(F.slice("terms", F.col("at") + 2, F.size("terms"))).alias("b")))
+    counted = (pairs.groupBy(F.col("a.term").alias("term_a"), F.col("b.term").alias("term_b"), F.col("a.headlines").alias("headlines_a"),
+                             F.col("b.headlines").alias("headlines_b")).agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= min_headlines))
+    by_chance = F.col("headlines_a").cast("double") * F.col("headlines_b")
+    return counted.select("term_a", "term_b", "together", "headlines_a", "headlines_b",
+                          (F.col("together").cast("double") * n_headlines / by_chance).alias("lift"))
+
+
 def top_terms_report(top: DataFrame) -> DataFrame:
     """One ``year<TAB>term,weight;term,weight;...`` line per year, items in rank order."""
     items = F.array_sort(F.collect_list(F.struct("rank", "term", "weight")))
@@ -208,6 +231,10 @@ def run_term_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_trend(run_term_weights(spark, data_dir))
 
 
+def run_term_associations(spark: SparkSession, data_dir: str, min_headlines: int = 10) -> DataFrame:
+    return term_associations(_headlines(spark, data_dir), scan_table(spark, data_dir, "stop_words"), min_headlines)
+
+
 # --- DuckDB statements of the expected results ---------------------------------------------
 
 HEADLINE_PARSE_SQL = r"""
@@ -222,14 +249,23 @@ FROM headline_lines WHERE NOT (strpos(line, ',') > 0 AND regexp_matches(line, '^
 
 STOP_WORD_SET_SQL = "SELECT DISTINCT word FROM stop_words WHERE word <> ''"
 
-TERM_FREQUENCY_SQL = f"""
+HEADLINE_TERMS_SQL = f"""
 WITH parsed AS ({HEADLINE_PARSE_SQL}),
 toks AS (SELECT DISTINCT headline_id, year,
                 unnest(regexp_split_to_array(text, '[\\t-\\r\\x{{85}}\\p{{Z}}]+')) AS term FROM parsed),
 sw AS ({STOP_WORD_SET_SQL})
-SELECT year, term, count(*) AS tf FROM toks
+SELECT headline_id, year, term FROM toks
 WHERE term <> '' AND NOT EXISTS (SELECT 1 FROM sw WHERE sw.word = toks.term)
-GROUP BY ALL
+"""
+
+TERM_FREQUENCY_SQL = f"SELECT year, term, count(*) AS tf FROM ({HEADLINE_TERMS_SQL}) GROUP BY ALL"
+
+TERM_ASSOCIATIONS_SQL = f"""
+WITH t AS MATERIALIZED (SELECT headline_id, term FROM ({HEADLINE_TERMS_SQL})), n AS (SELECT term, count(*) AS headlines FROM t GROUP BY term),
+f AS (SELECT t.*, headlines FROM t JOIN n USING (term) WHERE headlines >= 10),
+p AS (SELECT a.term AS term_a, b.term AS term_b, count(*) AS together, any_value(a.headlines) AS headlines_a, any_value(b.headlines) AS headlines_b
+      FROM f a JOIN f b ON a.headline_id = b.headline_id AND a.term < b.term GROUP BY a.term, b.term)
+SELECT *, together::DOUBLE * (SELECT count(DISTINCT headline_id) FROM t) / (headlines_a::DOUBLE * headlines_b) AS lift FROM p WHERE together >= 10
 """
 
 TERM_WEIGHTS_SQL = f"""

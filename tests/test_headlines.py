@@ -14,6 +14,8 @@ CASES = [
     ("top_terms_report", H.run_top_terms_report_job, H.TOP_TERMS_REPORT_SQL, ["year", "line"]),
     ("year_similarity", H.run_year_similarity, H.YEAR_SIMILARITY_SQL, ["year_a", "year_b", "shared_terms", "similarity"]),
     ("term_trend", H.run_term_trend, H.TERM_TREND_SQL, ["rank", "term", "year", "weight_before", "weight", "rise"]),
+    ("term_associations", H.run_term_associations, H.TERM_ASSOCIATIONS_SQL,
+     ["term_a", "term_b", "together", "headlines_a", "headlines_b", "lift"]),
 ]
 
 
@@ -106,3 +108,19 @@ def test_trends_compare_neighbouring_years_only(spark):
                                (2002, "twice", 1.0), (2003, "twice", 2.0)])
     found = [tuple(r) for r in H.term_trend(weights, partitions=9).orderBy("rank").collect()]
     assert found == [(1, "back", 2003, 0.0, 5.0, 5.0), (2, "new", 2002, 0.0, 5.0, 5.0), (3, "twice", 2002, 0.0, 1.0, 1.0)]
+
+
+def test_associations_of_a_hand_worked_sample(spark):
+    # made-up headlines: the last one has stop words only, the first is delivered twice
+    rows = [(1, "2001,red fox runs red"), (1, "2001,red fox runs red"), (2, "2002,the fox Red red"), (3, "2002,fox runs"), (4, "2003,the the")]
+    heads = H.parse_headlines(spark.createDataFrame(rows, "headline_id long, line string"))
+    stops = spark.createDataFrame([("the",)], "word string")
+    found = {(r.term_a, r.term_b): tuple(r)[2:] for r in H.term_associations(heads, stops, 2).collect()}
+    assert found == {("fox", "red"): (2, 3, 2, 1.0), ("fox", "runs"): (2, 3, 2, 1.0)}
+    assert H.term_associations(heads, stops, 1).count() == 5
+
+
+def test_associations_of_a_very_long_headline(spark):
+    line = "2001," + " ".join(f"w{i}" for i in range(1500))
+    heads = H.parse_headlines(spark.createDataFrame([(i, line) for i in range(2)], "headline_id long, line string"))
+    assert H.term_associations(heads, spark.createDataFrame([], "word string"), 2).count() == 1500 * 1499 // 2
