@@ -156,42 +156,63 @@ def _encode(texts: list[str], library: sentencepiece.SentencePieceProcessor, voc
     return [list(chain.from_iterable(map(known.__getitem__, text))) for text in parts]
 
 
+def _encoder(model: bytes):
+    library, vocabulary, known = _loaded(model)
+
+    def encode(texts: list[str | None]) -> list[dict]:
+        texts = [text or "" for text in texts]
+        own = [[*ids, library.eos_id()] for ids in _encode(texts, library, vocabulary, known)]
+        return [{"ids": ids, "as_library": ids == theirs}
+                for ids, theirs in zip(own, library.encode(texts, num_threads=1, add_eos=True))]
+    return encode
+
+
+def _decoder(model: bytes):
+    library, vocabulary, _ = _loaded(model)
+
+    def decode(rows: list[list[int]]) -> list[dict]:
+        return [{"text": text, "as_library": text == theirs}
+                for text, theirs in zip(map(vocabulary.decode, rows), library.decode(rows, num_threads=1))]
+    return decode
+
+
+IDS, TEXT, AGREES = ("array<int>", pa.list_(pa.int32())), ("string", pa.string()), ("boolean", pa.bool_())
+
+
 def encoded(text: str | Column, model: bytes) -> Column:
     """A struct of ``ids``, the array of piece ids with the end id last, and ``as_library``, whether the library gives the same.
 
     ``model`` is the content of a SentencePiece model file. A null or empty text has the end id alone.
     """
-    def start():
-        library, vocabulary, known = _loaded(model)
-
-        def encode(texts: list[str | None]) -> list[dict]:
-            texts = [text or "" for text in texts]
-            own = [[*ids, library.eos_id()] for ids in _encode(texts, library, vocabulary, known)]
-            return [{"ids": ids, "as_library": ids == theirs}
-                    for ids, theirs in zip(own, library.encode(texts, num_threads=1, add_eos=True))]
-        return encode
-    return per_value(text, {"ids": ("array<int>", pa.list_(pa.int32())), "as_library": ("boolean", pa.bool_())}, start)
+    return per_value(text, {"ids": IDS, "as_library": AGREES}, lambda: _encoder(model))
 
 
 def decoded(ids: str | Column, model: bytes) -> Column:
     """A struct of ``text``, what the array ``ids`` stands for, and ``as_library``; null gives an empty text, an unknown id fails the job."""
+    return per_value(ids, {"text": TEXT, "as_library": AGREES}, lambda: _decoder(model), number_lists)
+
+
+def round_trip(text: str | Column, model: bytes) -> Column:
+    """A struct of ``ids`` as ``encoded`` gives them, ``text`` as ``decoded`` makes of them, and ``as_library`` for both.
+
+    One Python worker does both, so a core holds one copy of the vocabulary and of the batch.
+    """
     def start():
-        library, vocabulary, _ = _loaded(model)
+        encode, decode = _encoder(model), _decoder(model)
 
-        def texts(rows: list[list[int]]) -> list[dict]:
-            return [{"text": text, "as_library": text == theirs}
-                    for text, theirs in zip(map(vocabulary.decode, rows), library.decode(rows, num_threads=1))]
-        return texts
-    return per_value(ids, {"text": ("string", pa.string()), "as_library": ("boolean", pa.bool_())}, start, number_lists)
+        def both(texts: list[str | None]) -> list[dict]:
+            pieces = encode(texts)
+            return [{"ids": there["ids"], "text": back["text"], "as_library": there["as_library"] and back["as_library"]}
+                    for there, back in zip(pieces, decode([piece["ids"] for piece in pieces]))]
+        return both
+    return per_value(text, {"ids": IDS, "text": TEXT, "as_library": AGREES}, start)
 
 
 def run_piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document, encoded with an end id and decoded again."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         model = f.read()
-    docs = scan_table(spark, data_dir, "documents").select("doc_id", encoded("text", model).alias("pieces"))
-    both = docs.select("doc_id", "pieces", decoded("pieces.ids", model).alias("back"))
-    return both.select("doc_id", F.size("pieces.ids").cast("long").alias("n_tokens"),
+    docs = scan_table(spark, data_dir, "documents").select("doc_id", round_trip("text", model).alias("pieces"))
+    return docs.select("doc_id", F.size("pieces.ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("pieces.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                       F.sha2("back.text", 256).alias("decoded_sha256"),
-                       (F.col("pieces.as_library") & F.col("back.as_library")).alias("as_library"))
+                       F.sha2("pieces.text", 256).alias("decoded_sha256"), "pieces.as_library")
