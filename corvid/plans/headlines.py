@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corvid.functions.text import distinct_tokens, format_decimal
+from corvid.operators.pairs import count_pairs
 from corvid.operators.ranking import rank_within_groups, top_k_per_group
 from corvid.operators.relational import checked_broadcast
-from corvid.session import checkpoint_dir, scratch_path
+from corvid.session import checkpoint_dir, scratch_path, stored
 from corvid.sources.tables import scan_table, table_path
 from corvid.sources.text import read_lines, write_lines
 
@@ -115,20 +116,19 @@ def term_associations(headlines: DataFrame, stop_words: DataFrame, min_headlines
     """``(term_a, term_b, together, headlines_a, headlines_b, lift)`` of terms that share at least ``min_headlines`` headlines.
 
     ``lift`` compares the shared headlines with what chance would give. A pair can't be more frequent than either of its
-    terms, so rare terms, most of any vocabulary, are dropped before pairs are formed. Pairs are counted in each task
-    before they move.
+    terms, so rare terms, most of any vocabulary, are dropped before pairs are formed. The others are numbered, and headlines
+    are dealt to tasks by ranges of terms: a few very long headlines hold most pairs, which are too many to move.
     """
-    checkpoint_dir(headlines.sparkSession)
     words = checked_broadcast(stop_word_set(stop_words).withColumnRenamed("word", "term"))
-    terms = headlines.select("headline_id", F.explode(distinct_tokens("text")).alias("term")).join(words, "term", "left_anti").checkpoint()
-    n_headlines = terms.select(F.count_distinct("headline_id")).scalar()
+    terms = stored(headlines.select("headline_id", F.explode(distinct_tokens("text")).alias("term")).join(words, "term", "left_anti"), "headline_terms")
+    n_headlines = terms.select(F.count_distinct("headline_id")).first()[0]
     frequent = terms.groupBy("term").agg(F.count(F.lit(1)).alias("headlines")).where(F.col("headlines") >= min_headlines)
-    kept = (terms.join(frequent, "term").groupBy("headline_id").agg(F.array_sort(F.collect_list(F.struct("term", "headlines"))).alias("terms"))
-            .where(F.size("terms") > 1))
-    pairs = (kept.select("terms", F.posexplode("terms").alias("at", "a"))
-             .select("a", F.explode(F.slice("terms", F.col("at") + 2, F.size("terms"))).alias("b")))
-    counted = (pairs.groupBy(F.col("a.term").alias("term_a"), F.col("b.term").alias("term_b"), F.col("a.headlines").alias("headlines_a"),
-                             F.col("b.headlines").alias("headlines_b")).agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= min_headlines))
+    in_order = frequent.sort("term").rdd.zipWithIndex().map(lambda row: (*row[0], row[1]))
+    numbered = stored(headlines.sparkSession.createDataFrame(in_order, "term string, headlines long, number int"), "frequent_terms")
+    kept = terms.join(numbered, "term").groupBy("headline_id").agg(F.array_sort(F.collect_list("number")).alias("numbers"))
+    counted = count_pairs(kept, numbered.count(), n_headlines, min_headlines)
+    for side in ("a", "b"):
+        counted = counted.join(numbered.select(F.col("number").alias(side), F.col("term").alias(f"term_{side}"), F.col("headlines").alias(f"headlines_{side}")), side)
     by_chance = F.col("headlines_a").cast("double") * F.col("headlines_b")
     return counted.select("term_a", "term_b", "together", "headlines_a", "headlines_b",
                           (F.col("together").cast("double") * n_headlines / by_chance).alias("lift"))

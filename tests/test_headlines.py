@@ -1,6 +1,10 @@
+from collections import Counter
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
+from corvid.operators import pairs
 from corvid.plans import headlines as H
 from tests.compare import assert_same
 
@@ -124,3 +128,13 @@ def test_associations_of_a_very_long_headline(spark):
     line = "2001," + " ".join(f"w{i}" for i in range(1500))
     heads = H.parse_headlines(spark.createDataFrame([(i, line) for i in range(2)], "headline_id long, line string"))
     assert H.term_associations(heads, spark.createDataFrame([], "word string"), 2).count() == 1500 * 1499 // 2
+
+
+def test_pairs_of_long_lists_are_counted_in_ranges(spark, monkeypatch):
+    # made-up lists, one of them long, over few counters, so that several tasks count
+    monkeypatch.setattr(pairs, "CELLS", 400)
+    lists = [list(range(60)), [1, 5, 59], [5, 59], [7], []]
+    found = pairs.count_pairs(spark.createDataFrame([(x,) for x in lists], "numbers array<int>"), 60, len(lists), 1)
+    assert found.rdd.getNumPartitions() > 1
+    expected = Counter(pair for x in lists for pair in combinations(x, 2))
+    assert {(r.a, r.b): r.together for r in found.collect()} == expected
